@@ -24,7 +24,7 @@ def activity_quality_profile(activity: DataFrame, accounts: DataFrame) -> DataFr
         "*",
         dt.alias("_dt"),
         reduce(lambda a, c: a + F.col(c).isNull().cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")).alias("_nulls"),
-        reduce(lambda a, c: a + (F.col(c) < 0).cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")).alias("_neg"),
+        reduce(lambda a, c: a + F.coalesce(F.col(c) < 0, F.lit(False)).cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")).alias("_neg"),
     )
     flagged = rows.join(known, rows["account_id"] == known["_known"], "left")
     totals = flagged.agg(
