@@ -128,13 +128,21 @@ def request_features(
     """
     keep = keep or []
     req = request_anchors(requests).select(*keep, F.col("account_id").cast("string").alias("account_id"), "churn_dt")
-    anchors = (
-        req.where(F.col("account_id").isNotNull() & F.col("churn_dt").isNotNull())
-        .select("account_id", F.col("churn_dt").alias("anchor_dt"))
-        .distinct()
-    )
+    keyed = F.col("account_id").isNotNull() & F.col("churn_dt").isNotNull()
+    dated = req.where(keyed)
+    anchors = dated.select("account_id", F.col("churn_dt").alias("anchor_dt")).distinct()
     feats = anchor_features(anchors, daily, windows).withColumnRenamed("anchor_dt", "churn_dt")
-    joined = req.join(feats, on=["account_id", "churn_dt"], how="left")
+    # Rows without an account or a date match nothing; they skip the join, so a
+    # very common NULL key never lands on one task.
+    unkeyed = req.where(~keyed)
+    empty = unkeyed.select(
+        *keep,
+        "account_id",
+        "churn_dt",
+        F.lit(None).cast("date").alias("last_active_dt"),
+        *[F.lit(None).cast(t).alias(f"{k}_{n}d") for n in windows for k, t in _FEATURE_TYPES],
+    )
+    joined = dated.join(feats, on=["account_id", "churn_dt"], how="left").unionByName(empty)
     return joined.select(
         *keep,
         "account_id",
@@ -145,6 +153,9 @@ def request_features(
     )
 
 
+_FEATURE_TYPES = [("events", "long"), ("active_days", "long"), ("breadth_max", "int")]
+
+
 def fixed_anchor_features(
     daily: DataFrame,
     anchor_dt: Column,

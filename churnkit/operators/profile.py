@@ -17,24 +17,35 @@ from churnkit.functions.usage import PRODUCTS, USAGE_COLUMNS, lenient_long
 
 
 def activity_quality_profile(activity: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One-row data-quality profile of the activity feed."""
-    dt = parse_date("date")
-    known = accounts.select(F.col("account_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    """One-row data-quality profile of the activity feed.
+
+    Unknown accounts are found from per-account row counts, so only one row
+    per account meets the account table, however many rows an account has.
+    """
     rows = activity.select(
         "*",
-        dt.alias("_dt"),
+        parse_date("date").alias("_dt"),
         reduce(lambda a, c: a + F.col(c).isNull().cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")).alias("_nulls"),
-        reduce(lambda a, c: a + F.coalesce(F.col(c) < 0, F.lit(False)).cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")).alias("_neg"),
+        reduce(
+            lambda a, c: a + F.coalesce(F.col(c) < 0, F.lit(False)).cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")
+        ).alias("_neg"),
     )
-    flagged = rows.join(known, rows["account_id"] == known["_known"], "left")
-    totals = flagged.agg(
+    totals = rows.agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("account_id").isNull()).alias("null_account_rows"),
         F.count_if(F.col("_dt").isNull()).alias("bad_date_rows"),
-        F.count_if(F.col("account_id").isNotNull() & F.col("_known").isNull()).alias("unknown_account_rows"),
         F.sum("_nulls").alias("null_usage_cells"),
         F.sum("_neg").alias("negative_usage_cells"),
     )
+    known = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+    unknown = (
+        activity.where(F.col("account_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.count("*").alias("_n"))
+        .join(known, "account_id", "left_anti")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0).cast("long")))
+        .scalar()
+    )
     distinct_rows = activity.distinct().agg(F.count("*")).scalar()
     multi = (
         rows.where(F.col("account_id").isNotNull() & F.col("_dt").isNotNull())
@@ -43,13 +54,13 @@ def activity_quality_profile(activity: DataFrame, accounts: DataFrame) -> DataFr
         .agg(F.count_if(F.col("_n") > 1))
         .scalar()
     )
-    return totals.withColumn("_distinct", distinct_rows).withColumn("multi_row_account_days", multi).select(
+    return totals.select(
         "rows",
-        (F.col("rows") - F.col("_distinct")).alias("exact_repeat_rows"),
+        (F.col("rows") - distinct_rows).alias("exact_repeat_rows"),
         "null_account_rows",
         "bad_date_rows",
-        "unknown_account_rows",
-        "multi_row_account_days",
+        unknown.alias("unknown_account_rows"),
+        multi.alias("multi_row_account_days"),
         F.coalesce("null_usage_cells", F.lit(0).cast("long")).alias("null_usage_cells"),
         F.coalesce("negative_usage_cells", F.lit(0).cast("long")).alias("negative_usage_cells"),
     )
