@@ -254,13 +254,14 @@ def prechurn_days(facts: DataFrame) -> DataFrame:
     )
 
 
-def fct_prechurn(events: DataFrame, facts: DataFrame) -> DataFrame:
+def fct_prechurn(events: DataFrame, facts: DataFrame, include_unkeyed: bool = True) -> DataFrame:
     """Report-path usage before each distinct (account_id, request_date).
 
     k identical requests of a group multiply its event sums by k, as a join of
     each request row to the raw activity rows would. Empty windows give NULL
     events and breadth and 0 active days; NULL keys form their own groups with
-    NULL features.
+    NULL features, unless ``include_unkeyed`` is false (for callers that join
+    on the keys and would drop them anyway).
     """
     groups = events.groupBy("account_id", "request_date").agg(F.count("*").alias("copies"))
     valid = groups.where(F.col("account_id").isNotNull() & F.col("request_date").isNotNull())
@@ -280,6 +281,8 @@ def fct_prechurn(events: DataFrame, facts: DataFrame) -> DataFrame:
         F.col("active_days_30d"),
         F.col("breadth_max_30d").alias("max_categories_30d"),
     )
+    if not include_unkeyed:
+        return scored
     empty = invalid.select(
         "account_id",
         F.col("request_date").alias("churn_dt"),

@@ -109,17 +109,20 @@ def access_flags_lenient(activity: DataFrame) -> DataFrame:
 
 
 def weekly_product_adoption(daily: DataFrame) -> DataFrame:
-    """Distinct accounts using each product per week, and the product's events that week."""
-    stacked = ", ".join(f"'{p}', `{p}_usage`" for p in PRODUCTS)
-    long = daily.select(
-        "account_id", week_start("date").alias("week"), F.expr(f"stack({len(PRODUCTS)}, {stacked}) as (product, usage)")
+    """Accounts using each product per week, and the product's events that week.
+
+    Each account's week is rolled up first (a used-flag and a sum per
+    product), so the distinct account count becomes a plain sum of flags.
+    """
+    weekly = daily.groupBy("account_id", week_start("date").alias("week")).agg(
+        *[F.max((F.col(f"{p}_usage") > 0).cast("int")).alias(f"{p}__used") for p in PRODUCTS],
+        *[F.sum(f"{p}_usage").alias(f"{p}__events") for p in PRODUCTS],
     )
+    stacked = ", ".join(f"'{p}', `{p}__used`, `{p}__events`" for p in PRODUCTS)
+    long = weekly.select("week", F.expr(f"stack({len(PRODUCTS)}, {stacked}) as (product, used, events)"))
     return (
         long.groupBy("week", "product")
-        .agg(
-            F.count_distinct(F.when(F.col("usage") > 0, F.col("account_id"))).alias("accounts"),
-            F.sum("usage").cast("long").alias("events"),
-        )
+        .agg(F.sum("used").cast("long").alias("accounts"), F.sum("events").cast("long").alias("events"))
         .where(F.col("accounts") > 0)
         .orderBy("week", "product")
     )

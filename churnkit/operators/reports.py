@@ -71,7 +71,7 @@ def churn_enriched_from(events: DataFrame, prechurn: DataFrame, accounts_dim: Da
 def churn_enriched(requests: DataFrame, accounts: DataFrame, activity: DataFrame) -> DataFrame:
     """Raw requests, accounts and activity to enriched cancellation rows."""
     events = churn_events(requests)
-    prechurn = fct_prechurn(events, fct_activity(activity))
+    prechurn = fct_prechurn(events, fct_activity(activity), include_unkeyed=False)
     return churn_enriched_from(events, prechurn, dim_accounts(accounts))
 
 

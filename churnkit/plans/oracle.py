@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from churnkit.plans.cohort_sql import COHORT_SQL
 from churnkit.plans.incremental_sql import INCREMENTAL_SQL
+from churnkit.plans.lifecycle_sql import LIFECYCLE_SQL
 from churnkit.plans.profile_sql import PROFILE_SQL
 from churnkit.plans.report_sql import REPORT_SQL
 from churnkit.plans.text_sql import TEXT_SQL
@@ -11,6 +12,6 @@ from churnkit.plans.text_sql import TEXT_SQL
 
 def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
-    for part in (REPORT_SQL, COHORT_SQL, TEXT_SQL, PROFILE_SQL, INCREMENTAL_SQL):
+    for part in (REPORT_SQL, COHORT_SQL, TEXT_SQL, PROFILE_SQL, INCREMENTAL_SQL, LIFECYCLE_SQL):
         out.update(part)
     return out
