@@ -293,3 +293,42 @@ def fct_prechurn(events: DataFrame, facts: DataFrame, include_unkeyed: bool = Tr
         F.lit(None).cast("int").alias("max_categories_30d"),
     )
     return scored.unionByName(empty)
+
+
+def lookback_pairs(anchors: DataFrame, daily: DataFrame, days: int, how: str = "left") -> DataFrame:
+    """Range join of anchors to their account's days in ``[anchor - days, anchor - 1]``.
+
+    Days are bucketed by ``floor(day / days)``; a window of ``days`` days spans
+    at most two buckets, so each anchor is expanded to those two bucket keys and
+    equi-joined on (account, bucket). Every anchor meets at most ``2 * days``
+    candidate days, however long the account's history is. ``anchors`` holds
+    distinct (account_id, churn_dt); the result has one row per matching day, or
+    one row with NULL day columns when ``how`` is "left" and none match.
+    """
+    n = int(days)
+    day_no = F.unix_date
+    keyed = anchors.select(
+        "account_id",
+        "churn_dt",
+        F.explode(
+            F.array_distinct(
+                F.array(F.floor((day_no("churn_dt") - n) / n), F.floor((day_no("churn_dt") - 1) / n))
+            )
+        ).alias("_bucket"),
+    )
+    candidates = daily.select(
+        F.col("account_id").alias("_acct"),
+        F.floor(day_no("date") / n).alias("_day_bucket"),
+        *[F.col(c) for c in daily.columns if c != "account_id"],
+    )
+    cond = (
+        (keyed["account_id"] == candidates["_acct"])
+        & (keyed["_bucket"] == candidates["_day_bucket"])
+        & (candidates["date"] >= F.date_sub(keyed["churn_dt"], n))
+        & (candidates["date"] < keyed["churn_dt"])
+    )
+    pairs = keyed.join(candidates, cond, "inner").drop("_acct", "_day_bucket", "_bucket")
+    if how == "inner":
+        return pairs
+    unmatched = anchors.join(pairs.select("account_id", "churn_dt").distinct(), ["account_id", "churn_dt"], "left_anti")
+    return pairs.unionByName(unmatched, allowMissingColumns=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from churnkit.plans.building_blocks_sql import BUILDING_BLOCKS_SQL
 from churnkit.plans.cohort_sql import COHORT_SQL
 from churnkit.plans.incremental_sql import INCREMENTAL_SQL
 from churnkit.plans.lifecycle_sql import LIFECYCLE_SQL
@@ -12,6 +13,6 @@ from churnkit.plans.text_sql import TEXT_SQL
 
 def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
-    for part in (REPORT_SQL, COHORT_SQL, TEXT_SQL, PROFILE_SQL, INCREMENTAL_SQL, LIFECYCLE_SQL):
+    for part in (REPORT_SQL, COHORT_SQL, TEXT_SQL, PROFILE_SQL, INCREMENTAL_SQL, LIFECYCLE_SQL, BUILDING_BLOCKS_SQL):
         out.update(part)
     return out

@@ -104,3 +104,29 @@ def test_report_totals_agree(spark, sf001):
     assert reports.reasons_by_segment(enriched).agg(F.sum("n")).first()[0] == n
     assert reports.risk_indicators(enriched).count() == n
     enriched.unpersist()
+
+
+def test_bucketed_range_join_matches_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from churnkit.operators.features import lookback_pairs
+
+    rng = random.Random(11)
+    base = dt.date(2023, 1, 1)
+    days = [("a", base + dt.timedelta(days=rng.randrange(0, 200)), rng.randrange(0, 5)) for _ in range(300)]
+    days = list({(a, d): (a, d, e) for a, d, e in days}.values()) + [("b", base, 1)]
+    anchors = [("a", base + dt.timedelta(days=rng.randrange(0, 220))) for _ in range(40)] + [("b", base), ("z", base)]
+    anchors = sorted(set(anchors))
+    daily = spark.createDataFrame(days, "account_id string, date date, events_all int")
+    anchor_df = spark.createDataFrame(anchors, "account_id string, churn_dt date")
+    for n in (1, 7, 30, 61):
+        got = Counter(tuple(r) for r in lookback_pairs(anchor_df, daily, n).select("account_id", "churn_dt", "date").collect())
+        want = Counter()
+        for acct, anchor in anchors:
+            hits = [d for a, d, _ in days if a == acct and anchor - dt.timedelta(days=n) <= d < anchor]
+            for d in hits:
+                want[(acct, anchor, d)] += 1
+            if not hits:
+                want[(acct, anchor, None)] += 1
+        assert got == want, n

@@ -75,3 +75,15 @@ def test_churn_date_falls_back_to_request_date(spark):
     assert with_churn_date(both).first().churn_date == dt.date(2023, 1, 2)
     with pytest.raises(ValueError):
         with_churn_date(spark.createDataFrame([(1,)], "request_id bigint"))
+
+
+def test_inferred_csv_scan_keeps_every_row(spark, sf001, scratch):
+    from churnkit.sources.tables import read_table
+
+    requests = read_table(spark, sf001, "cancel_requests").drop("loaded_at")
+    path = f"{scratch}/inferred"
+    files.export_csv(requests, path)
+    back = files.read_csv_inferred(spark, path)
+    assert back.columns == requests.columns
+    assert back.count() == requests.count()
+    assert dict(back.dtypes)["request_id"] in ("int", "bigint")
