@@ -1,4 +1,5 @@
-"""Account lifecycles: per-product decline before churn, timelines and start-month retention."""
+"""Account lifecycles: per-product decline before churn, timelines, start-month retention,
+location concentration of usage and reason changes between repeat requests."""
 
 from __future__ import annotations
 
@@ -6,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import month_start, parse_date
-from churnkit.functions.usage import PRODUCTS
+from churnkit.functions.text import blank_as
+from churnkit.functions.usage import PRODUCTS, USAGE_COLUMNS, strict_int, total_events
 from churnkit.operators.features import request_anchors
 
 
@@ -119,3 +121,89 @@ def cohort_retention_by_start_month(timeline: DataFrame, days: tuple[int, ...] =
     for n in days:
         aggs.append(F.avg(F.coalesce(span >= n, F.lit(False)).cast("double")).alias(f"retained_{n}d_share"))
     return dated.groupBy(month_start("created_date").alias("start_month")).agg(*aggs).orderBy("start_month")
+
+
+def location_usage_concentration(activity: DataFrame) -> DataFrame:
+    """Per account: how its usage spreads over the locations that report it.
+
+    Rows with a NULL account or no valid date are left out; every other row
+    counts, repeats included, as in the daily rollup. ``locations`` counts
+    distinct non-NULL location numbers. The busiest location is the one with
+    the most events (the lowest number on a tie); its share is its events over
+    the account's events, NULL when the account's events are not above 0.
+
+    Both steps are ordinary aggregates with map-side partial sums: the first
+    shuffles on (account, location), so an account reporting from thousands
+    of locations spreads over many reducers, and the second reduces those
+    per-location rows per partition before the shuffle on the account alone.
+    """
+    typed = typed_activity_with_location(activity).where(F.col("account_id").isNotNull() & F.col("dt").isNotNull())
+    per_location = typed.groupBy("account_id", "location_no").agg(
+        F.count("*").alias("rows"), F.sum("events").alias("events")
+    )
+    ranked = F.when(F.col("location_no").isNotNull(), F.struct("events", (-F.col("location_no")).alias("neg_location")))
+    per_account = per_location.groupBy("account_id").agg(
+        F.sum("rows").alias("rows"),
+        F.count("location_no").alias("locations"),
+        F.sum("events").alias("events_all"),
+        F.max(ranked).alias("top"),
+    )
+    return per_account.select(
+        "account_id",
+        "rows",
+        "locations",
+        "events_all",
+        (-F.col("top.neg_location")).alias("busiest_location_no"),
+        F.col("top.events").alias("busiest_location_events"),
+        F.when(F.col("events_all") > 0, F.col("top.events") / F.col("events_all")).alias("busiest_location_share"),
+    )
+
+
+def typed_activity_with_location(activity: DataFrame) -> DataFrame:
+    """Account, parsed day, location number and the row's total events."""
+    typed = activity.select(
+        F.col("account_id").cast("string").alias("account_id"),
+        parse_date("date").alias("dt"),
+        F.col("location_no").cast("int").alias("location_no"),
+        *[strict_int(c).alias(c) for c in USAGE_COLUMNS],
+    )
+    return typed.select("account_id", "dt", "location_no", total_events().alias("events"))
+
+
+def reason_transitions(requests: DataFrame) -> DataFrame:
+    """How the primary reason of one request relates to the same account's next request.
+
+    Requests are taken once per request id, with a known account and a valid
+    churn date, and ordered per account by date and then request id. Each
+    consecutive pair counts once under (from_reason, to_reason); reasons are
+    stripped, with NULL or blank read as ``Unknown``. ``from_saved`` counts
+    pairs whose earlier request was saved, and ``avg_days_between`` is the mean
+    gap between the two churn dates.
+
+    The window is partitioned by account over requests only, a table that
+    holds well under one row per account; each partition is sorted and
+    streamed, spilling if an account ever holds very many requests.
+    """
+    once = requests.where(F.col("account_id").isNotNull()).dropDuplicates(["request_id"]).select(
+        F.col("account_id").cast("string").alias("account_id"),
+        "request_id",
+        parse_date("churn_date").alias("dt"),
+        blank_as("churn_primary_reason").alias("reason"),
+        parse_date("saved_date").isNotNull().alias("saved"),
+    ).where(F.col("dt").isNotNull())
+    order = Window.partitionBy("account_id").orderBy("dt", "request_id")
+    pairs = once.select(
+        F.col("reason").alias("from_reason"),
+        F.lead("reason").over(order).alias("to_reason"),
+        "saved",
+        F.datediff(F.lead("dt").over(order), F.col("dt")).alias("gap"),
+    ).where(F.col("to_reason").isNotNull())
+    return (
+        pairs.groupBy("from_reason", "to_reason")
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_if("saved").alias("from_saved"),
+            F.avg("gap").alias("avg_days_between"),
+        )
+        .orderBy(F.col("transitions").desc(), "from_reason", "to_reason")
+    )

@@ -31,3 +31,13 @@ def account_lifecycle_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention_by_start_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per creation month with the share still active 30, 90 and 180 days later."""
     return lifecycle.cohort_retention_by_start_month(account_lifecycle_timeline(spark, data_dir))
+
+
+def location_usage_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: locations, events and the busiest location's share, to tell site closures from decline."""
+    return lifecycle.location_usage_concentration(read_table(spark, data_dir, ACTIVITY))
+
+
+def churn_reason_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary reason of each repeat request against the account's previous one, with saves."""
+    return lifecycle.reason_transitions(read_table(spark, data_dir, REQUESTS))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from churnkit.functions.usage import PRODUCTS
-from churnkit.plans.sql_parts import daily_usage_ctes, latest_account_cte, month, parse_date
+from churnkit.plans.sql_parts import blank_as_unknown, daily_usage_ctes, latest_account_cte, month, parse_date, usage_total
 
 
 def _sums(cond: str) -> str:
@@ -70,8 +70,49 @@ SELECT {month('created_date')} AS start_month, count(*) AS accounts,
        avg(CASE WHEN last_active_dt - created_date >= 180 THEN 1.0 ELSE 0.0 END) AS retained_180d_share
 FROM timeline WHERE created_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
 
+LOCATION_USAGE_CONCENTRATION_SQL = f"""WITH act AS (
+  SELECT CAST(account_id AS VARCHAR) AS account_id, {parse_date('date')} AS dt, CAST(location_no AS INTEGER) AS location_no,
+         {usage_total()} AS events
+  FROM product_activity
+),
+per_location AS (
+  SELECT account_id, location_no, count(*) AS rows, sum(events) AS events
+  FROM act WHERE account_id IS NOT NULL AND dt IS NOT NULL GROUP BY 1, 2
+),
+busiest AS (
+  SELECT account_id, location_no, events FROM per_location WHERE location_no IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY events DESC, location_no) = 1
+),
+totals AS (
+  SELECT account_id, CAST(sum(rows) AS BIGINT) AS rows, count(location_no) AS locations,
+         CAST(sum(events) AS BIGINT) AS events_all
+  FROM per_location GROUP BY 1
+)
+SELECT t.account_id, t.rows, t.locations, t.events_all, b.location_no AS busiest_location_no,
+       CAST(b.events AS BIGINT) AS busiest_location_events,
+       CASE WHEN t.events_all > 0 THEN CAST(b.events AS DOUBLE) / t.events_all END AS busiest_location_share
+FROM totals t LEFT JOIN busiest b USING (account_id)"""
+
+CHURN_REASON_TRANSITIONS_SQL = f"""WITH once AS (
+  SELECT CAST(account_id AS VARCHAR) AS account_id, request_id, {parse_date('churn_date')} AS dt,
+         {blank_as_unknown('churn_primary_reason')} AS reason, {parse_date('saved_date')} IS NOT NULL AS saved
+  FROM cancel_requests WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+pairs AS (
+  SELECT reason AS from_reason, lead(reason) OVER w AS to_reason, saved, lead(dt) OVER w - dt AS gap
+  FROM once WHERE dt IS NOT NULL
+  WINDOW w AS (PARTITION BY account_id ORDER BY dt, request_id)
+)
+SELECT from_reason, to_reason, count(*) AS transitions, count(*) FILTER (WHERE saved) AS from_saved,
+       avg(gap) AS avg_days_between
+FROM pairs WHERE to_reason IS NOT NULL GROUP BY 1, 2
+ORDER BY transitions DESC, from_reason, to_reason"""
+
 LIFECYCLE_SQL = {
     "product_usage_before_churn": PRODUCT_USAGE_BEFORE_CHURN_SQL,
     "account_lifecycle_timeline": ACCOUNT_LIFECYCLE_TIMELINE_SQL,
     "cohort_retention_by_start_month": COHORT_RETENTION_BY_START_MONTH_SQL,
+    "location_usage_concentration": LOCATION_USAGE_CONCENTRATION_SQL,
+    "churn_reason_transitions": CHURN_REASON_TRANSITIONS_SQL,
 }

@@ -7,7 +7,7 @@ from churnkit.plans.oracle import oracle_queries
 from churnkit.testing import compare
 
 MODULES = [report, cohort, text, profile, io, jobs, incremental, model, lifecycle, building_blocks]
-ORDERED = {"top_reasons", "monthly_churn", "term_frequencies", "top_keywords", "top_primary_reasons", "retained_accounts"}
+ORDERED = {"top_reasons", "monthly_churn", "term_frequencies", "top_keywords", "top_primary_reasons", "retained_accounts", "churn_reason_transitions"}
 
 
 def _query(name):
