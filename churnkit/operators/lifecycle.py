@@ -207,3 +207,85 @@ def reason_transitions(requests: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("transitions").desc(), "from_reason", "to_reason")
     )
+
+
+def location_decline(requests: DataFrame, activity: DataFrame, days: int = 30) -> DataFrame:
+    """Per request: locations active in the ``days`` before it, in the ``days`` before those, and gone silent.
+
+    Requests are taken once per request id, with a known account and a valid
+    churn date. For a request on day t, ``locations_active_recent`` counts the
+    account's locations with a dated row in [t-N, t-1], ``locations_active_prior``
+    those with one in [t-2N, t-N-1], and ``locations_gone_silent`` those active
+    in the prior window but not in the recent one.
+
+    No anchor is paired with a location. Each active day d of a location, with
+    the location's next active day n, decides the anchors it counts for:
+    recent on [d+1, min(d+N, n)], prior on [d+N+1, min(d+2N, n+N)] and silent
+    on [d+N+1, min(d+2N, n)]. Those intervals become +1/-1 changes, which are
+    summed per (account, day) before anything is keyed by account alone, so an
+    account reporting from thousands of locations still leaves at most a few
+    rows per day. A running sum per account over those days, with the anchors
+    interleaved, gives the three counts.
+    """
+    loc_days = (
+        activity.select(
+            F.col("account_id").cast("string").alias("account_id"),
+            F.col("location_no").cast("int").alias("location_no"),
+            F.unix_date(parse_date("date")).alias("d"),
+        )
+        .where(F.col("account_id").isNotNull() & F.col("location_no").isNotNull() & F.col("d").isNotNull())
+        .distinct()
+    )
+    following = Window.partitionBy("account_id", "location_no").orderBy("d")
+    nd = loc_days.select(
+        "account_id", "d", F.coalesce(F.lead("d").over(following), F.col("d") + 2 * days).alias("n")
+    )
+    d, n = F.col("d"), F.col("n")
+    silent = F.when(n >= d + days + 1, 1).otherwise(0)
+
+    def change(day: Column, recent: Column | int, prior: Column | int, gone: Column | int) -> Column:
+        return F.struct(
+            day.alias("t"),
+            F.lit(recent).cast("int").alias("dr"),
+            F.lit(prior).cast("int").alias("dp"),
+            F.lit(gone).cast("int").alias("ds"),
+        )
+
+    changes = nd.select(
+        "account_id",
+        F.inline(
+            F.array(
+                change(d + 1, 1, 0, 0),
+                change(F.least(d + days, n) + 1, -1, 0, 0),
+                change(d + days + 1, 0, 1, silent),
+                change(F.least(d + 2 * days, n + days) + 1, 0, -1, 0),
+                change(F.least(d + 2 * days, n) + 1, 0, 0, -silent),
+            )
+        ),
+    )
+    per_day = changes.groupBy("account_id", "t").agg(
+        F.sum("dr").alias("dr"), F.sum("dp").alias("dp"), F.sum("ds").alias("ds"), F.lit(None).cast("bigint").alias("request_id")
+    )
+    once = requests.where(F.col("account_id").isNotNull()).dropDuplicates(["request_id"]).select(
+        F.col("account_id").cast("string").alias("account_id"), "request_id", F.unix_date(parse_date("churn_date")).alias("t")
+    ).where(F.col("t").isNotNull())
+    anchors = once.select(
+        "account_id", "t", *[F.lit(0).cast("long").alias(c) for c in ("dr", "dp", "ds")], "request_id"
+    )
+    upto = Window.partitionBy("account_id").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    counted = per_day.unionByName(anchors).select(
+        "account_id",
+        "t",
+        "request_id",
+        F.sum("dr").over(upto).alias("recent"),
+        F.sum("dp").over(upto).alias("prior"),
+        F.sum("ds").over(upto).alias("gone"),
+    )
+    return counted.where(F.col("request_id").isNotNull()).select(
+        "request_id",
+        "account_id",
+        F.date_from_unix_date("t").alias("churn_dt"),
+        F.col("recent").cast("long").alias("locations_active_recent"),
+        F.col("prior").cast("long").alias("locations_active_prior"),
+        F.col("gone").cast("long").alias("locations_gone_silent"),
+    )

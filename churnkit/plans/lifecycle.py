@@ -41,3 +41,8 @@ def location_usage_concentration(spark: SparkSession, data_dir: str) -> DataFram
 def churn_reason_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary reason of each repeat request against the account's previous one, with saves."""
     return lifecycle.reason_transitions(read_table(spark, data_dir, REQUESTS))
+
+
+def location_decline_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: the account's locations active in the 30 days before it, the 30 before those, and gone silent."""
+    return lifecycle.location_decline(read_table(spark, data_dir, REQUESTS), read_table(spark, data_dir, ACTIVITY))

@@ -109,10 +109,36 @@ SELECT from_reason, to_reason, count(*) AS transitions, count(*) FILTER (WHERE s
 FROM pairs WHERE to_reason IS NOT NULL GROUP BY 1, 2
 ORDER BY transitions DESC, from_reason, to_reason"""
 
+LOCATION_DECLINE_BEFORE_CHURN_SQL = f"""WITH ld AS (
+  SELECT DISTINCT CAST(account_id AS VARCHAR) AS account_id, CAST(location_no AS INTEGER) AS location_no,
+         {parse_date('date')} AS dt
+  FROM product_activity
+),
+req AS (
+  SELECT request_id, CAST(account_id AS VARCHAR) AS account_id, {parse_date('churn_date')} AS churn_dt
+  FROM cancel_requests WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+dated AS (SELECT * FROM req WHERE churn_dt IS NOT NULL),
+per_location AS (
+  SELECT r.request_id, l.location_no, bool_or(l.dt >= r.churn_dt - 30) AS recent, bool_or(l.dt < r.churn_dt - 30) AS prior
+  FROM dated r JOIN ld l
+    ON l.account_id = r.account_id AND l.location_no IS NOT NULL AND l.dt IS NOT NULL
+   AND l.dt >= r.churn_dt - 60 AND l.dt < r.churn_dt
+  GROUP BY 1, 2
+)
+SELECT r.request_id, r.account_id, r.churn_dt,
+       count(p.location_no) FILTER (WHERE p.recent) AS locations_active_recent,
+       count(p.location_no) FILTER (WHERE p.prior) AS locations_active_prior,
+       count(p.location_no) FILTER (WHERE p.prior AND NOT p.recent) AS locations_gone_silent
+FROM dated r LEFT JOIN per_location p USING (request_id)
+GROUP BY 1, 2, 3"""
+
 LIFECYCLE_SQL = {
     "product_usage_before_churn": PRODUCT_USAGE_BEFORE_CHURN_SQL,
     "account_lifecycle_timeline": ACCOUNT_LIFECYCLE_TIMELINE_SQL,
     "cohort_retention_by_start_month": COHORT_RETENTION_BY_START_MONTH_SQL,
     "location_usage_concentration": LOCATION_USAGE_CONCENTRATION_SQL,
     "churn_reason_transitions": CHURN_REASON_TRANSITIONS_SQL,
+    "location_decline_before_churn": LOCATION_DECLINE_BEFORE_CHURN_SQL,
 }

@@ -72,3 +72,45 @@ def test_reason_transitions(spark):
         ("Product", "Unknown", 1, 0, 0.0),
         ("Sales", "Product", 1, 0, 60.0),
     ]
+
+
+def test_location_decline(spark):
+    activity = spark.createDataFrame(
+        [
+            # Location 1 is active in both windows before 2023-03-01.
+            _loc_row("a", "2023-01-10", 1, 1),
+            _loc_row("a", "2023-02-20", 1, 1),
+            # Location 2 is active only in the earlier window (a repeated row counts once).
+            _loc_row("a", "2023-01-15", 2, 1),
+            _loc_row("a", "2023-01-15", 2, 1),
+            # Location 3 is new in the recent window; a row with no usage still counts as active.
+            _loc_row("a", "2023-02-27", 3, 0),
+            # Location 4 is older than both windows of the March request.
+            _loc_row("a", "2022-12-01", 4, 1),
+            # Location 5 reports only on the request day itself, which is outside both windows.
+            _loc_row("a", "2023-03-01", 5, 1),
+            # A NULL location, a junk date and a NULL account are left out.
+            _loc_row("a", "2023-02-25", None, 1),
+            _loc_row("a", "later", 6, 1),
+            _loc_row(None, "2023-02-25", 7, 1),
+        ],
+        LOCATION_DDL,
+    )
+    requests = spark.createDataFrame(
+        [
+            _req(1, "a", "2023-03-01", "Product"),
+            _req(1, "a", "2023-03-01", "Product"),
+            _req(2, "a", "2023-01-20", "Sales"),
+            _req(3, "b", "2023-03-01", "Product"),
+            _req(4, None, "2023-03-01", "Product"),
+            _req(5, "a", "someday", "Product"),
+        ],
+        REQUEST_DDL,
+    )
+    rows = lifecycle.location_decline(requests, activity).collect()
+    got = sorted((r.request_id, r.account_id, str(r.churn_dt), *tuple(r)[3:]) for r in rows)
+    assert got == [
+        (1, "a", "2023-03-01", 2, 2, 1),
+        (2, "a", "2023-01-20", 2, 1, 1),
+        (3, "b", "2023-03-01", 0, 0, 0),
+    ]
