@@ -163,20 +163,23 @@ def fixed_anchor_features(
 ) -> DataFrame:
     """Features of every account in ``daily`` at one anchor date shared by all of them.
 
-    ``anchor_dt`` is a DATE expression, such as a scalar subquery. With one
-    anchor the lookbacks are plain filtered aggregates per account, combined
-    map-side before the shuffle.
+    ``anchor_dt`` is a DATE expression, such as a scalar subquery. It is
+    projected once into a column that every filtered aggregate reads, so a
+    subquery runs once rather than once per feature, and it comes out as
+    ``anchor_dt``. With one anchor the lookbacks are plain filtered aggregates
+    per account, combined map-side before the shuffle.
     """
-    day = F.col("date")
-    aggs = [F.max(F.when(day < anchor_dt, day)).alias("last_active_dt")]
+    day, anchor = F.col("date"), F.col("_anchor")
+    rows = daily.select("account_id", "date", "events_all", "categories_used", anchor_dt.alias("_anchor"))
+    aggs = [F.max("_anchor").alias("anchor_dt"), F.max(F.when(day < anchor, day)).alias("last_active_dt")]
     for n in windows:
-        inside = (day >= F.date_sub(anchor_dt, n)) & (day < anchor_dt)
+        inside = (day >= F.date_sub(anchor, n)) & (day < anchor)
         aggs += [
             F.sum(F.when(inside, F.col("events_all"))).alias(f"events_{n}d"),
             F.count(F.when(inside, day)).alias(f"active_days_{n}d"),
             F.max(F.when(inside, F.col("categories_used"))).alias(f"breadth_max_{n}d"),
         ]
-    return daily.groupBy("account_id").agg(*aggs)
+    return rows.groupBy("account_id").agg(*aggs)
 
 
 def churned_features(requests: DataFrame, daily: DataFrame, windows: tuple[int, ...] = WINDOWS) -> DataFrame:
@@ -200,18 +203,17 @@ def retained_features(
     ``churn_dt`` is ``latest_dt`` itself on every row; recency is measured from
     the anchor, so it is at least 1.
     """
-    anchor = F.date_add(latest_dt, 1)
-    per_account = fixed_anchor_features(daily, anchor, windows)
+    per_account = fixed_anchor_features(daily, F.date_add(latest_dt, 1), windows)
     requesters = requests.select(F.col("account_id").cast("string").alias("account_id")).where(
         F.col("account_id").isNotNull()
     )
     kept = per_account.join(requesters, "account_id", "left_anti")
     return kept.select(
         "account_id",
-        latest_dt.alias("churn_dt"),
+        F.date_sub("anchor_dt", 1).alias("churn_dt"),
         "last_active_dt",
         *_zero_filled(windows),
-        F.datediff(anchor, F.col("last_active_dt")).alias("days_since_last_use"),
+        F.datediff("anchor_dt", "last_active_dt").alias("days_since_last_use"),
     )
 
 

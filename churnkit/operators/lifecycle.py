@@ -40,9 +40,9 @@ def product_lookback(requests: DataFrame, daily: DataFrame, latest_dt: Column, d
     churned = churned_keyed.unionByName(unkeyed).select(
         F.lit(1).alias("churned"), *[F.coalesce(F.col(p), F.lit(0).cast("long")).alias(p) for p in PRODUCTS]
     )
-    anchor = F.date_add(latest_dt, 1)
-    inside = (F.col("date") >= F.date_sub(anchor, days)) & (F.col("date") < anchor)
-    per_account = daily.groupBy("account_id").agg(
+    anchored = daily.withColumn("_anchor", F.date_add(latest_dt, 1))
+    inside = (F.col("date") >= F.date_sub("_anchor", days)) & (F.col("date") < F.col("_anchor"))
+    per_account = anchored.groupBy("account_id").agg(
         *[F.coalesce(F.sum(F.when(inside, F.col(f"{p}_usage"))), F.lit(0).cast("long")).alias(p) for p in PRODUCTS]
     )
     requesters = requests.select(F.col("account_id").cast("string").alias("account_id")).where(F.col("account_id").isNotNull())
