@@ -38,3 +38,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_feature_windows_use_one_exchange_per_side(spark, sf001):
     plan = _plan(cohort.churned_features(spark, sf001))
     assert plan.count("Window") >= 1
+
+
+@pytest.mark.parametrize("query", [cohort.retained_features, cohort.modeling_dataset])
+def test_latest_date_subquery_is_not_repeated_per_feature(spark, sf001, query):
+    # The shared anchor is projected once per use; with one subquery per feature
+    # the activity table would be scanned dozens of times.
+    plan = _plan(query(spark, sf001))
+    assert plan.count("product_activity.parquet") <= 4, plan.count("product_activity.parquet")
