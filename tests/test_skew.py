@@ -12,7 +12,7 @@ import pytest
 
 from churnkit.operators import features
 from churnkit.operators.hierarchy import account_hierarchy_roots
-from churnkit.operators.normalize import daily_usage
+from churnkit.operators.normalize import daily_usage, latest_account_row
 from tables import ACCOUNT_DDL, ACTIVITY_DDL, REQUEST_DDL, account_row, activity_row, request_row
 
 SKEW_SETTINGS = {
@@ -112,3 +112,20 @@ def test_lookbacks_with_one_account_over_a_third_of_rows(skewed):
     requests = skewed.createDataFrame(request_rows, REQUEST_DDL)
     got = Counter(tuple(r) for r in features.churned_features(requests, daily_usage(activity)).collect())
     assert got == _brute_features(activity_rows, request_rows)
+
+
+def test_newest_record_with_one_account_over_a_third_of_records(skewed):
+    rows = [account_row("hot", segment=f"S{o % 5}", src_order=o) for o in range(0, 900, 3)]
+    rows += [account_row(f"a{k}", segment=f"T{o}", src_order=o) for k in range(100) for o in range(k % 4 + 1)]
+    rows += [account_row(None, src_order=10_000)]
+    assert sum(r[0] == "hot" for r in rows) * 3 >= len(rows)
+
+    newest = {}
+    for r in rows:
+        if r[0] is not None and (r[0] not in newest or r[-1] > newest[r[0]][-1]):
+            newest[r[0]] = r
+    expected = {a: (r[5], r[-1]) for a, r in newest.items()}
+
+    frame = skewed.createDataFrame(rows, ACCOUNT_DDL).repartition(8)
+    got = {r.account_id: (r.segment, r.src_order) for r in latest_account_row(frame).collect()}
+    assert got == expected
