@@ -19,64 +19,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.expressions import let, words
+from churnkit.llm.shared import new_folder
 
 THRESHOLD = 0.8
-#: Counters for word frequencies; words that share one count as equally rare, which costs speed only.
-COUNTERS = 1 << 16
-#: Bits of the table that preselects lines for verification; its size is fixed, and more lines only make it less selective.
-PRESELECT_BITS = 1 << 23
-_BLOCK = 1 << 15
+#: Places in the tables of word frequencies and of lines to verify. Their size is fixed: more data than places
+#: makes them less selective, never wrong.
+SLOTS = 1 << 23
+#: Bits of a word's hash; the bits above them hold its frequency level.
+WORD_BITS = 58
+
+
+def _slot(id: Column) -> Column:
+    return F.pmod(id, F.lit(SLOTS))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line that has a word: its place, its hash and its text."""
+    """Every line that has a word: document, line number, place in the corpus, hash and text.
+
+    The place is one number that orders lines by document and line number; a missing ``doc_id`` comes first.
+    """
     split = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n", "line"))
-    return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("doc_id", "n").alias("at"), F.xxhash64("line").alias("id"), "line")
+    first = F.lit(str(-(1 << 63) - 1)).cast("decimal(20,0)")
+    at = (F.coalesce(F.col("doc_id").cast("decimal(20,0)"), first) * F.lit(1 << 31).cast("decimal(10,0)") + F.col("n")).cast("decimal(38,0)")
+    return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "n", at.alias("at"), F.xxhash64("line").alias("id"), "line")
 
 
-def _levels(lines: DataFrame) -> Column:
-    """A constant array: for each counter, the logarithm of how many words of the corpus fell to it."""
-    counter = F.pmod(F.xxhash64("w"), F.lit(COUNTERS))
-    counted = lines.select(F.explode(words(F.col("line"))).alias("w")).groupBy(counter.alias("c")).agg(F.count("*").alias("n"))
-    levels = ["0"] * COUNTERS
-    for c, n in counted.collect():
-        levels[c] = str(n.bit_length() - 1)
-    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
+def _word_counts(lines: DataFrame) -> DataFrame:
+    """How many words of the corpus fall into each slot (``id``); there is a fixed number of slots."""
+    slots = lines.select(F.explode(words(F.col("line"))).alias("w")).select(_slot(F.shiftrightunsigned(F.xxhash64("w"), 6)).alias("id"))
+    return slots.groupBy("id").agg(F.count("*").alias("n"))
 
 
-def _tokens(line: Column, levels: Column) -> Column:
-    """The distinct words of a line as numbers, rarest first; the order is the same for all lines."""
-    hashes = F.array_distinct(F.transform(words(line), lambda w: F.xxhash64(w)))
-    order = lambda h: F.shiftleft(F.get(levels, F.pmod(h, F.lit(COUNTERS)).cast("int")).cast("long"), 58).bitwiseOR(F.shiftrightunsigned(h, 6))
-    return F.array_sort(F.transform(hashes, order))
+def _levels(counts: DataFrame) -> Column:
+    """A scalar array of longs with four bits for each slot: the logarithm of its count ``n``, at most 15."""
+    level = F.least(F.floor(F.log2("n")), F.lit(15)).cast("long")
+    place = F.call_function("shiftleft", level, (F.col("id") % 16 * 4).cast("int"))
+    filled = counts.groupBy(F.shiftright("id", 4).alias("at")).agg(F.bit_or(place).alias("bits"))
+    every = counts.sparkSession.range(SLOTS // 16).join(filled, F.col("id") == F.col("at"), "left")
+    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda x: x.bits)).scalar()
 
 
-def _least_shared(a: Column, b: Column, threshold: float) -> Column:
-    """Words that sets of these sizes must share to match."""
-    return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
+def _level(levels: Column, id: Column) -> Column:
+    slot = _slot(id)
+    return F.call_function("shiftright", F.get(levels, F.shiftright(slot, 4).cast("int")), (slot % 16 * 4).cast("int")).bitwiseAND(15)
 
 
-def _preselected(ids: DataFrame) -> Column:
-    """A scalar array of bitmaps of the hashes in ``ids``."""
-    slot = F.pmod("id", F.lit(PRESELECT_BITS)) + 1
-    blocks = ids.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    every = ids.sparkSession.range(1, PRESELECT_BITS // _BLOCK + 1).join(blocks, F.col("id") == F.col("block"), "left")
-    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda x: x.bits)).scalar()
+def _tokens(line: Column, levels: Column) -> Column:
+    """The distinct words of a line as numbers, rarest first; the order is the same for all lines.
 
+    Words that occur once in the corpus come first and have level 0.
+    """
+    hashes = F.array_distinct(F.transform(words(line), lambda w: F.shiftrightunsigned(F.xxhash64(w), 6)))
+    return F.array_sort(F.transform(hashes, lambda h: F.shiftleft(_level(levels, h), WORD_BITS).bitwiseOR(h)))
 
-def _may_be_in(bitmaps: Column, id: Column) -> Column:
-    slot = F.pmod(id, F.lit(PRESELECT_BITS))
-    bits = F.get(bitmaps, F.floor(slot / _BLOCK).cast("int"))
-    place = (slot % _BLOCK).cast("int")
-    byte = F.conv(F.hex(F.substring(bits, F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce((F.floor(byte / F.pow(F.lit(2), place % 8)) % 2) == 1, F.lit(False))
+
+def _least_shared(a: Column, b: Column, threshold: float) -> Column:
+    """Words that sets of these sizes must share to match."""
+    return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """Of candidate pairs of lines (``a``, ``b``) those whose word sets match."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = pairs.select(F.explode(F.array(_slot(F.col("a")), _slot(F.col("b")))).alias("id")).distinct().withColumn("n", F.lit(2))
     sets = (
-        lines.where(_may_be_in(_preselected(ids), F.col("id")))
+        lines.where(_level(_levels(wanted), F.col("id")) > 0)
         .groupBy("id")
         .agg(F.first("line").alias("line"))
         .select("id", F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w))).alias("set"))
@@ -90,17 +96,23 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
 
 def _near_matches(lines: DataFrame, threshold: float) -> DataFrame:
     """For lines (``id``) that match an earlier, different line, the place of one such line's first occurrence."""
-    levels = _levels(lines)
+    levels = _levels(_word_counts(lines))
     size = F.size("t")
     prefix = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
     entries = (
-        lines.select("id", "at", _tokens(F.col("line"), levels).alias("t"))
+        lines.withColumn("levels", levels)
+        .select("id", "at", _tokens(F.col("line"), F.col("levels")).alias("t"))
         .select("id", "at", size.alias("size"), F.posexplode(F.slice("t", F.lit(1), prefix)).alias("i", "word"))
-        .groupBy("word", "id")
-        .agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("i").alias("i"))
+        .where(F.col("word") >= 1 << WORD_BITS)  # a word that occurs once leads to no other line
+    )
+    first = (
+        entries.groupBy("word").agg(F.min(F.struct("at", "id", "size", "i")).alias("first"), F.min("id").alias("a"), F.max("id").alias("b"))
+        .where("a <> b").select("word", "first")
     )
-    first = entries.groupBy("word").agg(F.min(F.struct("at", "id", "size", "i")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = entries.join(first, "word").checkpoint()
+    folder = new_folder(lines.sparkSession, "shared-words")
+    copies = entries.join(first, "word").groupBy("word", "id").agg(*[F.min(c).alias(c) for c in ("at", "size", "i")], F.min(F.struct("first.*")).alias("first"))
+    copies.write.option("compression", "zstd").parquet(folder)
+    shared = lines.sparkSession.read.parquet(folder)
 
     def may_match(a: Column, b: Column) -> Column:
         least = _least_shared(a.size, b.size, threshold)
@@ -111,9 +123,9 @@ def _near_matches(lines: DataFrame, threshold: float) -> DataFrame:
     settled = _verified(with_first.select(F.col("first.id").alias("a"), F.col("id").alias("b"), F.col("first.at").alias("at")).distinct(), lines, threshold)
     settled = settled.select(F.col("b").alias("id"), "at").checkpoint()
     # Lines left over meet every earlier line of the word but the first, which they have met.
-    open_entries = shared.where("n > 2").join(settled.select("id").distinct(), "id", "left_anti")
+    open_entries = shared.join(settled.select("id").distinct(), "id", "left_anti")
     later = open_entries.select("word", own.alias("b"))
-    earlier = shared.where("n > 2").where(F.col("id") != F.col("first.id")).select("word", own.alias("a"))
+    earlier = shared.where(F.col("id") != F.col("first.id")).select("word", own.alias("a"))
     rest = earlier.join(later, "word").where((F.col("a.at") < F.col("b.at")) & may_match(F.col("a"), F.col("b")))
     found = _verified(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.at").alias("at")).distinct(), lines, threshold)
     return settled.unionByName(found.select(F.col("b").alias("id"), "at"))
@@ -132,8 +144,8 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) ->
     copies = lines.groupBy("id").agg(F.min("at").alias("at"), F.count("*").alias("n")).where("n > 1").select("id", "at")
     first = copies.unionByName(_near_matches(lines, threshold)).groupBy("id").agg(F.min("at").alias("first"))
     removed = (
-        lines.select("id", "at").join(first, "id").where(F.col("at") > F.col("first"))
-        .groupBy(F.col("at.doc_id").alias("_doc")).agg(F.collect_set("at.n").alias("_gone"))
+        lines.select("doc_id", "n", "at", "id").join(first, "id").where(F.col("at") > F.col("first"))
+        .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("n").alias("_gone"))
     )
     split = F.split(F.col("text"), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_gone"))
