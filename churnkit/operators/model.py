@@ -65,9 +65,16 @@ def score(model: PipelineModel, dataset: DataFrame, categorical: list[str] | Non
     )
 
 
-def evaluate(dataset: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Area under the ROC curve on a held-out random split, with the split sizes."""
-    train_rows, test_rows = dataset.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+def split_by_account(dataset: DataFrame, test_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows without repeats; all rows of an account are on one side."""
+    rows = dataset.distinct().withColumn("_part", F.pmod(F.xxhash64("account_id"), F.lit(10_000)))
+    held = F.col("_part") < int(test_fraction * 10_000)
+    return rows.where(~held).drop("_part"), rows.where(held).drop("_part")
+
+
+def evaluate(dataset: DataFrame, test_fraction: float = 0.2) -> DataFrame:
+    """Area under the ROC curve on held-out accounts, with the split sizes."""
+    train_rows, test_rows = split_by_account(dataset, test_fraction)
     model = train(train_rows)
     scored = model.transform(_prepared(test_rows, CATEGORICAL))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)

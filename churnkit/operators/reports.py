@@ -33,13 +33,8 @@ ENRICHED_COLUMNS = [
 
 
 def round_half_away(x: Column, digits: int) -> Column:
-    """Round a DOUBLE half away from zero at ``digits`` decimals, on the scaled double.
-
-    Scaling first keeps the result a DOUBLE and makes a value such as 1.005,
-    stored just below the half, round down as its binary value says.
-    """
-    scale = float(10**digits)
-    return (F.round(x.cast("double") * F.lit(scale)) / F.lit(scale)).cast("double")
+    """Round a DOUBLE half away from zero at ``digits`` decimals, by its decimal value: 0.575 gives 0.58."""
+    return F.round(x.cast("double"), digits)
 
 
 def churn_enriched_from(events: DataFrame, prechurn: DataFrame, accounts_dim: DataFrame) -> DataFrame:

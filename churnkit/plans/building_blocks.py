@@ -40,7 +40,7 @@ def _export_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 def scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests exported as comma-separated text, read back with a header and inferred types."""
     path = _export_dir(spark, "scan_csv_inferred", data_dir)
-    files.export_csv(read_table(spark, data_dir, REQUESTS).drop("loaded_at"), path)
+    files.export_csv(read_table(spark, data_dir, REQUESTS), path)
     return files.read_csv_inferred(spark, path)
 
 
@@ -139,7 +139,7 @@ def _request_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_activity_join(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+def activity_before_request(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Each dated request's account days in the ``days`` before it; requests without any survive.
 
     A bucketed range join: each request meets at most ``2 * days`` candidate

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from churnkit.functions.usage import USAGE_COLUMNS
-from churnkit.plans import cohort_sql, report_sql, text_sql
+from churnkit.plans import cohort_sql, text_sql
 from churnkit.plans.profile_sql import PARSE_REQUEST_DATES_SQL
 from churnkit.plans.sql_parts import daily_usage_ctes, parse_date, strip, usage_breadth, usage_total
 
@@ -19,11 +19,6 @@ SCAN_CSV_DATES_SQL = "SELECT " + ", ".join(
 
 VALIDATE_COLUMNS_SQL = "SELECT * FROM cancel_requests"
 
-EXPORT_CSV_SQL = f"""SELECT nullif(account_id, '') AS account_id, nullif(segment, '') AS segment,
-       nullif(market, '') AS market, nullif(onboarding_type, '') AS onboarding_type,
-       events_30d, active_days_30d, max_categories_30d, days_since_last_use, tenure_days
-FROM ({report_sql.RISK_INDICATORS_SQL})"""
-
 USAGE_CAST_STRICT_SQL = (
     f"SELECT CAST(account_id AS VARCHAR) AS account_id, {parse_date('date')} AS dt, "
     + ", ".join(f"coalesce({c}, 0) AS {c}" for c in USAGE_COLUMNS)
@@ -49,9 +44,6 @@ USAGE_BREADTH_SQL = (
     f"{usage_breadth()} AS categories_used FROM product_activity"
 )
 
-RECENCY_TENURE_SQL = f"""{report_sql.ENRICHED_WITH}
-SELECT account_id, churn_dt, last_active_dt, created_date, days_since_last_use, tenure_days FROM enriched"""
-
 _COHORT = cohort_sql.LABELED_COHORT_SQL
 BREADTH_BUCKET_SQL = f"""SELECT *, CASE WHEN breadth_max_30d BETWEEN 0 AND 3 THEN CAST(breadth_max_30d AS VARCHAR)
                       WHEN breadth_max_30d BETWEEN 4 AND 10 THEN '4+' END AS breadth_30d_bucket
@@ -65,7 +57,7 @@ anchors AS (
   FROM cancel_requests WHERE account_id IS NOT NULL AND {parse_date('churn_date')} IS NOT NULL
 )"""
 
-REQUEST_ACTIVITY_JOIN_SQL = f"""{_ANCHORS}
+ACTIVITY_BEFORE_REQUEST_SQL = f"""{_ANCHORS}
 SELECT a.account_id, a.churn_dt, d.date, d.events_all, d.categories_used
 FROM anchors a LEFT JOIN daily d
   ON d.account_id = a.account_id AND d.date >= a.churn_dt - 30 AND d.date < a.churn_dt"""
@@ -105,16 +97,13 @@ SENTIMENT_LABEL_SQL = f"{_TEXT} SELECT request_id, sentiment, sentiment_label FR
 BUILDING_BLOCKS_SQL = {
     "scan_csv_dates": SCAN_CSV_DATES_SQL,
     "validate_columns": VALIDATE_COLUMNS_SQL,
-    "materialize_table": report_sql.CHURN_ENRICHED_SQL,
-    "export_csv": EXPORT_CSV_SQL,
     "usage_cast_strict": USAGE_CAST_STRICT_SQL,
     "usage_coerce_lenient": USAGE_COERCE_LENIENT_SQL,
     "usage_total": USAGE_TOTAL_SQL,
     "usage_breadth": USAGE_BREADTH_SQL,
-    "recency_tenure": RECENCY_TENURE_SQL,
     "breadth_bucket": BREADTH_BUCKET_SQL,
     "inactivity_flag": INACTIVITY_FLAG_SQL,
-    "request_activity_join": REQUEST_ACTIVITY_JOIN_SQL,
+    "activity_before_request": ACTIVITY_BEFORE_REQUEST_SQL,
     "lookback_range_join": LOOKBACK_RANGE_JOIN_SQL,
     "last_activity_asof": LAST_ACTIVITY_ASOF_SQL,
     "lookback_aggregate": LOOKBACK_AGGREGATE_SQL,

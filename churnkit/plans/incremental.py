@@ -16,7 +16,7 @@ from churnkit.sources.tables import ACCOUNTS, ACTIVITY, LEXICON, REQUESTS, STOP_
 from churnkit.streaming import incremental, logs, streams
 
 # Bumped whenever the layout of stored state changes.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def state_dir(spark: SparkSession, query: str, data_dir: str) -> str:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions.dates import parse_date
 from churnkit.operators.normalize import dim_accounts, with_churn_date
+from churnkit.plans.incremental import state_dir
 from churnkit.sources import files
 from churnkit.sources.tables import (
     ACCOUNTS,
@@ -18,7 +17,6 @@ from churnkit.sources.tables import (
     check_sources,
     read_optional_accounts,
     read_table,
-    shared_dir,
 )
 
 REQUEST_DATE_COLUMNS = ["churn_date", "created_date", "saved_date", "winback_date"]
@@ -66,7 +64,7 @@ def optional_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_csv_roundtrip(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export requests as comma-separated text, replacing any earlier export, and read them back."""
     requests = read_table(spark, data_dir, REQUESTS)
-    target = export_dir or f"{shared_dir(spark)}/churnkit/exports/requests-{uuid.uuid4().hex}"
+    target = export_dir or f"{state_dir(spark, 'requests_export', data_dir)}/csv"
     files.export_csv(requests, target)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in requests.schema.fields])
     back = files.read_csv(spark, target, schema)

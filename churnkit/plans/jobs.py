@@ -15,6 +15,7 @@ from churnkit.operators import cohort as cohort_ops
 from churnkit.operators import features, reports, sentiment, text
 from churnkit.operators.normalize import current_accounts, daily_usage
 from churnkit.operators.profile import request_problems
+from churnkit.plans.incremental import state_dir
 from churnkit.plans.profile import quarantined_requests
 from churnkit.sources.tables import (
     ACCOUNTS,
@@ -30,12 +31,12 @@ from churnkit.sources.tables import (
     require_activity_columns,
     require_columns,
     require_request_columns,
-    shared_dir,
 )
 
 
-def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return (out_dir or f"{shared_dir(spark)}/churnkit/{job}").rstrip("/")
+def _out(spark: SparkSession, out_dir: str | None, job: str, data_dir: str) -> str:
+    """The caller's folder, or one of the job's own for each source, so runs on two sources never replace each other's tables."""
+    return (out_dir or state_dir(spark, f"{job}_job", data_dir)).rstrip("/")
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -62,7 +63,7 @@ def churn_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     require_columns(accounts, REQUIRED_ACCOUNT_COLUMNS, ACCOUNTS)
     require_activity_columns(activity, with_usage=True)
 
-    out = _out(spark, out_dir, "report")
+    out = _out(spark, out_dir, "report", data_dir)
     enriched = _materialize(spark, reports.churn_enriched(requests, accounts, activity), f"{out}/churn_enriched")
     write_table(reports.monthly_churn(enriched), f"{out}/monthly_churn")
     write_table(reports.top_reasons(enriched), f"{out}/top_reasons")
@@ -88,7 +89,7 @@ def churn_cohort_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     activity = require_activity_columns(read_table(spark, data_dir, ACTIVITY), with_usage=False)
     accounts = read_optional_accounts(spark, data_dir)
 
-    out = _out(spark, out_dir, "cohort")
+    out = _out(spark, out_dir, "cohort" if accounts is not None else "cohort_without_accounts", data_dir)
     usage_cols = [c for c in USAGE_COLUMNS if c in activity.columns]
     if len(usage_cols) != len(USAGE_COLUMNS):
         raise ValueError(f"{ACTIVITY} is missing usage columns: {sorted(set(USAGE_COLUMNS) - set(usage_cols))}")
@@ -115,7 +116,7 @@ def churn_text_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     stop_words = read_table(spark, data_dir, STOP_WORDS)
     lexicon = read_table(spark, data_dir, LEXICON)
 
-    out = _out(spark, out_dir, "text")
+    out = _out(spark, out_dir, "text", data_dir)
     scored = sentiment.with_sentiment(text.cleaned_requests(requests, stop_words), lexicon)
     columns = requests.columns + ["weighted_text_raw", "weighted_text", "sentiment", "sentiment_label"]
     enriched = _materialize(spark, scored.select(*columns), f"{out}/enriched_notes")
@@ -129,7 +130,7 @@ def churn_text_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def request_quality_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split requests into a usable table and a quarantine table with each row's first problem."""
-    out = _out(spark, out_dir, "quarantine")
+    out = _out(spark, out_dir, "quarantine", data_dir)
     requests = read_table(spark, data_dir, REQUESTS)
     problems = _materialize(
         spark, request_problems(requests, read_table(spark, data_dir, ACCOUNTS)), f"{out}/_checked"

@@ -32,36 +32,6 @@ dim AS (
 )"""
 
 
-def _window(n: int) -> str:
-    return f"f.dt BETWEEN c.request_date - {n} AND c.request_date - 1"
-
-
-_PRECHURN = f"""
-prechurn AS (
-  SELECT c.account_id, c.request_date AS churn_dt,
-         max(f.dt) FILTER (WHERE f.dt < c.request_date) AS last_active_dt,
-         CAST(sum(f.events_all) FILTER (WHERE {_window(7)}) AS BIGINT) AS events_7d,
-         CAST(sum(f.events_all) FILTER (WHERE {_window(30)}) AS BIGINT) AS events_30d,
-         CAST(count(DISTINCT f.dt) FILTER (WHERE {_window(30)}) AS BIGINT) AS active_days_30d,
-         CAST(max(f.categories_used) FILTER (WHERE {_window(30)}) AS INTEGER) AS max_categories_30d
-  FROM events c LEFT JOIN facts f ON f.account_id = c.account_id
-  GROUP BY 1, 2
-)"""
-
-_ENRICHED = f"""
-enriched AS (
-  SELECT c.account_id, c.request_date AS churn_dt, c.reason,
-         d.segment, d.market, d.onboarding_type, d.created_date,
-         p.last_active_dt, p.events_7d, p.events_30d, p.active_days_30d, p.max_categories_30d,
-         CAST(c.request_date - p.last_active_dt AS INTEGER) AS days_since_last_use,
-         CAST(c.request_date - d.created_date AS INTEGER) AS tenure_days
-  FROM prechurn p
-  JOIN events c ON p.account_id = c.account_id AND p.churn_dt = c.request_date
-  LEFT JOIN dim d ON d.account_id = c.account_id
-)"""
-
-ENRICHED_WITH = "WITH " + ",".join([_EVENTS, _FACTS, _DIM, _PRECHURN, _ENRICHED])
-
 DIM_ACCOUNTS_SQL = f"WITH {_DIM} SELECT * FROM dim"
 
 CHURN_EVENTS_SQL = f"""WITH {_EVENTS}
@@ -69,74 +39,8 @@ SELECT account_id, request_date, {month('request_date')} AS request_month, reaso
 
 FCT_ACTIVITY_SQL = f"WITH {_FACTS} SELECT * FROM facts"
 
-FCT_PRECHURN_SQL = f"WITH {_EVENTS}, {_FACTS}, {_PRECHURN} SELECT * FROM prechurn"
-
-CHURN_ENRICHED_SQL = f"{ENRICHED_WITH} SELECT * FROM enriched"
-
-TOP_REASONS_SQL = f"""{ENRICHED_WITH}
-SELECT reason, count(*) AS n,
-       round(CAST(100 AS DOUBLE) * count(*) / sum(count(*)) OVER (), 1) AS pct
-FROM enriched GROUP BY reason ORDER BY n DESC, reason ASC NULLS LAST"""
-
-MONTHLY_CHURN_SQL = f"""{ENRICHED_WITH}
-SELECT {month('churn_dt')} AS month, count(*) AS churned FROM enriched GROUP BY 1 ORDER BY 1"""
-
-REASONS_BY_SEGMENT_SQL = f"""{ENRICHED_WITH}
-SELECT segment, reason, count(*) AS n FROM enriched GROUP BY 1, 2"""
-
-USAGE_BY_SEGMENT_SQL = f"""{ENRICHED_WITH}
-SELECT segment,
-       round(avg(events_30d), 2) AS avg_events_30d,
-       round(avg(active_days_30d), 2) AS avg_active_days_30d,
-       round(avg(days_since_last_use), 2) AS avg_days_since_last_use
-FROM enriched GROUP BY segment ORDER BY segment ASC NULLS LAST"""
-
-RISK_INDICATORS_SQL = f"""{ENRICHED_WITH}
-SELECT account_id, segment, market, onboarding_type, events_30d, active_days_30d,
-       max_categories_30d, days_since_last_use, tenure_days
-FROM enriched"""
-
-IMPUTED_FEATURES_SQL = f"""{ENRICHED_WITH}
-SELECT 1 AS churned, coalesce(events_30d, 0) AS events_30d, coalesce(active_days_30d, 0) AS active_days_30d,
-       coalesce(max_categories_30d, 0) AS max_categories_30d, coalesce(days_since_last_use, 999) AS days_since_last_use,
-       coalesce(tenure_days, 0) AS tenure_days, coalesce(segment, 'UNK') AS segment,
-       coalesce(market, 'UNK') AS market, coalesce(onboarding_type, 'UNK') AS onboarding_type
-FROM enriched"""
-
-MONTHLY_CHURN_BY_SEGMENT_SQL = f"""{ENRICHED_WITH}
-SELECT {month('churn_dt')} AS month, segment, count(*) AS churned
-FROM enriched GROUP BY 1, 2 ORDER BY month, segment ASC NULLS LAST"""
-
-REASONS_BY_MONTH_SQL = f"""{ENRICHED_WITH}
-SELECT {month('churn_dt')} AS month, reason, count(*) AS n,
-       CAST(100 AS DOUBLE) * count(*) / sum(count(*)) OVER (PARTITION BY {month('churn_dt')}) AS pct
-FROM enriched GROUP BY 1, 2 ORDER BY month, n DESC, reason ASC NULLS LAST"""
-
-CHURN_BY_TENURE_BAND_SQL = f"""{ENRICHED_WITH}
-SELECT band AS tenure_band, count(*) AS n, avg(events_30d) AS avg_events_30d,
-       count(*) FILTER (WHERE last_active_dt IS NULL) AS no_history
-FROM (
-  SELECT *, CASE WHEN tenure_days IS NULL THEN 'unknown' WHEN tenure_days < 0 THEN 'negative'
-                 WHEN tenure_days < 90 THEN '0-89' WHEN tenure_days < 180 THEN '90-179'
-                 WHEN tenure_days < 365 THEN '180-364' WHEN tenure_days < 730 THEN '365-729'
-                 ELSE '730+' END AS band
-  FROM enriched
-) GROUP BY band ORDER BY n DESC, tenure_band"""
-
 REPORT_SQL = {
     "dim_accounts": DIM_ACCOUNTS_SQL,
     "churn_events": CHURN_EVENTS_SQL,
     "fct_activity": FCT_ACTIVITY_SQL,
-    "fct_prechurn": FCT_PRECHURN_SQL,
-    "churn_enriched": CHURN_ENRICHED_SQL,
-    "churn_report_job": CHURN_ENRICHED_SQL,
-    "top_reasons": TOP_REASONS_SQL,
-    "monthly_churn": MONTHLY_CHURN_SQL,
-    "reasons_by_segment": REASONS_BY_SEGMENT_SQL,
-    "usage_by_segment": USAGE_BY_SEGMENT_SQL,
-    "risk_indicators": RISK_INDICATORS_SQL,
-    "imputed_features": IMPUTED_FEATURES_SQL,
-    "monthly_churn_by_segment": MONTHLY_CHURN_BY_SEGMENT_SQL,
-    "reasons_by_month": REASONS_BY_MONTH_SQL,
-    "churn_by_tenure_band": CHURN_BY_TENURE_BAND_SQL,
 }

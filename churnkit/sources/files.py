@@ -9,7 +9,8 @@ read is meant for request-sized tables, not for usage feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps are written with microseconds and an offset so they read back exactly.
@@ -49,13 +50,21 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens: list[str] | None = None) -> DataFrame:
     """Read an export written by :func:`export_csv` with a declared schema.
 
-    ``null_tokens`` lists extra texts to read as NULL (for example ``NA``); the
-    reader supports one such token, the first of the list.
+    ``null_tokens`` lists further texts that stand for a missing value, such as
+    ``NA``; cells that hold one of them are NULL, whatever the column's type.
     """
-    reader = spark.read.options(**_READ_OPTIONS).schema(schema)
-    if null_tokens:
-        reader = reader.option("nullValue", null_tokens[0])
-    return reader.csv(path)
+    reader = spark.read.options(**_READ_OPTIONS)
+    if not null_tokens:
+        return reader.schema(schema).csv(path)
+    text = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema])).csv(path)
+
+    def typed(field: T.StructField) -> Column:
+        value = F.when(~F.col(f"`{field.name}`").isin(null_tokens), F.col(f"`{field.name}`"))
+        if isinstance(field.dataType, T.TimestampType):
+            return F.to_timestamp(value, TIMESTAMP_FORMAT).alias(field.name)
+        return value.cast(field.dataType).alias(field.name)
+
+    return text.select(*map(typed, schema))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

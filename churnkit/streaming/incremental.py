@@ -23,6 +23,12 @@ from churnkit.streaming import logs
 
 WINDOW_SECONDS = 30 * 86400
 
+# What the merged tables look like before anything was merged.
+CHURN_EVENT_SCHEMA = (
+    "request_id long, account_id string, request_date date, request_month date, reason string, notes string, loaded_at timestamp"
+)
+ACCOUNT_SCHEMA = "account_id string, segment string, market string, onboarding_type string, created_date date, src_order long"
+
 
 def _progress_path(table: str) -> str:
     return f"{table.rstrip('/')}/_progress"
@@ -32,22 +38,22 @@ def _data_path(table: str) -> str:
     return f"{table.rstrip('/')}/data"
 
 
-def loaded_batches(spark: SparkSession, table: str, window_seconds: int) -> set[int]:
-    """Windows already recorded as loaded; fails if they were cut with another window length."""
+def loaded_batches(spark: SparkSession, table: str, window_seconds: int) -> dict[int, int]:
+    """Source rows of each window recorded as loaded; fails if they were cut with another window length."""
     done = logs.read_batches(spark, _progress_path(table))
     if done is None:
-        return set()
-    rows = done.select("window", "window_seconds").distinct().collect()
+        return {}
+    rows = done.select("window", "window_seconds", "source_rows").collect()
     lengths = {int(r["window_seconds"]) for r in rows}
     if lengths - {int(window_seconds)}:
         raise ValueError(f"{table} was loaded with windows of {sorted(lengths)} seconds, not {window_seconds}")
-    return {int(r["window"]) for r in rows}
+    return {int(r["window"]): int(r["source_rows"]) for r in rows}
 
 
-def load_windows(activity: DataFrame, window_seconds: int = WINDOW_SECONDS) -> list[int]:
-    """Load-time windows present in the source, oldest first (one small value per window)."""
+def load_windows(activity: DataFrame, window_seconds: int = WINDOW_SECONDS) -> dict[int, int]:
+    """Load-time windows present in the source with their row counts, oldest first (two small values per window)."""
     w = F.floor(F.unix_seconds("loaded_at") / F.lit(window_seconds)).cast("long")
-    return [int(r["w"]) for r in activity.select(w.alias("w")).distinct().orderBy("w").collect()]
+    return {int(r["w"]): int(r["n"]) for r in activity.groupBy(w.alias("w")).agg(F.count("*").alias("n")).orderBy("w").collect()}
 
 
 def load_fct_activity(
@@ -61,11 +67,13 @@ def load_fct_activity(
 
     Returns the number of windows loaded by this call. ``max_batches`` stops
     early, as a scheduled run would; the next call resumes where it stopped.
+    A window whose source has other rows than when it was loaded, such as the
+    one still filling up, is written again and replaces its earlier rows.
     """
     done = loaded_batches(spark, table, window_seconds)
     loaded = 0
-    for window in load_windows(activity, window_seconds):
-        if window in done:
+    for window, source_rows in load_windows(activity, window_seconds).items():
+        if done.get(window) == source_rows:
             continue
         if max_batches is not None and loaded >= max_batches:
             break
@@ -74,7 +82,8 @@ def load_fct_activity(
         batch = activity.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
         logs.write_batch(fct_activity(batch), _data_path(table), window)
         marker = spark.range(1).select(
-            F.lit(window).cast("long").alias("window"), F.lit(window_seconds).cast("long").alias("window_seconds")
+            F.lit(window).cast("long").alias("window"), F.lit(window_seconds).cast("long").alias("window_seconds"),
+            F.lit(source_rows).cast("long").alias("source_rows"),
         )
         logs.write_batch(marker, _progress_path(table), window)
         loaded += 1
@@ -131,6 +140,8 @@ def merge_churn_events(spark: SparkSession, requests: DataFrame, table: str) ->
 
 def churn_events_table(spark: SparkSession, table: str) -> DataFrame:
     rows = logs.read_batches(spark, table)
+    if rows is None:
+        return spark.createDataFrame([], CHURN_EVENT_SCHEMA)
     return logs.latest_per_key(rows, ["request_id"]).select(
         "request_id", "account_id", "request_date", "request_month", "reason", "notes", "loaded_at"
     )
@@ -178,6 +189,8 @@ def merge_account_dimension(spark: SparkSession, accounts: DataFrame, table: str
 
 def account_dimension_table(spark: SparkSession, table: str) -> DataFrame:
     rows = logs.read_batches(spark, table)
+    if rows is None:
+        return spark.createDataFrame([], ACCOUNT_SCHEMA)
     return logs.latest_per_key(rows, ["account_id"], F.col("src_order")).select(
         "account_id", "segment", "market", "onboarding_type", "created_date", "src_order"
     )

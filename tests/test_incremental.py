@@ -114,3 +114,26 @@ def test_risk_refresh_applies_late_activity(spark, sf001, scratch):
     want = churned_features(requests.dropDuplicates(["request_id"]), daily_usage(activity))
     assert got.count() == requests.select("request_id").distinct().count()
     assert _as_counter(got.drop("request_id")) == _as_counter(want)
+
+
+def test_rows_that_arrive_later_in_a_loaded_window_are_not_lost(spark, sf001, scratch):
+    activity = read_table(spark, sf001, "product_activity")
+    middle = activity.selectExpr("percentile_approx(unix_seconds(loaded_at), 0.5)").first()[0]
+    table = f"{scratch}/fct"
+    incremental.load_fct_activity(spark, activity.where(F.unix_seconds("loaded_at") <= middle), table)
+    assert incremental.load_fct_activity(spark, activity, table) > 0
+    assert _as_counter(incremental.stored_fct_activity(spark, table)) == _as_counter(fct_activity(activity))
+    assert incremental.load_fct_activity(spark, activity, table) == 0
+
+
+def test_merging_an_empty_source_gives_empty_tables(spark, sf001, scratch):
+    for name, merge, stored in (
+        ("cancel_requests", incremental.merge_churn_events, incremental.churn_events_table),
+        ("account_dims", incremental.merge_account_dimension, incremental.account_dimension_table),
+    ):
+        source = read_table(spark, sf001, name)
+        assert merge(spark, source.limit(0), f"{scratch}/{name}") == 0
+        empty = stored(spark, f"{scratch}/{name}")
+        assert empty.collect() == []
+        merge(spark, source, f"{scratch}/{name}")
+        assert empty.dtypes == stored(spark, f"{scratch}/{name}").dtypes

@@ -45,3 +45,10 @@ def test_text_job_writes_summaries(spark, sf001, scratch):
     enriched = jobs.churn_text_job(spark, sf001, out)
     assert enriched.count() == spark.read.parquet(f"{sf001}/cancel_requests.parquet").count()
     assert spark.read.parquet(f"{out}/sentiment_distribution").count() == 3
+
+
+def test_jobs_on_two_sources_keep_their_own_results(spark, sf001, data_root):
+    first = jobs.churn_text_job(spark, sf001)
+    rows = first.count()
+    jobs.churn_text_job(spark, f"{data_root}/odd")
+    assert first.count() == rows == len(first.collect())

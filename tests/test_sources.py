@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnkit.operators.normalize import with_churn_date
 from churnkit.plans import io
@@ -87,3 +88,12 @@ def test_inferred_csv_scan_keeps_every_row(spark, sf001, scratch):
     assert back.columns == requests.columns
     assert back.count() == requests.count()
     assert dict(back.dtypes)["request_id"] in ("int", "bigint")
+
+
+def test_every_null_token_reads_as_null(spark, scratch):
+    rows = [("a", "1", "2024-01-01T00:00:00.000000Z"), ("NA", "n/a", "NA"), ("n/a", "NA", "n/a")]
+    files.export_csv(spark.createDataFrame(rows, "name string, n string, at string"), f"{scratch}/tokens")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.IntegerType()), T.StructField("at", T.TimestampType())])
+    got = files.read_csv(spark, f"{scratch}/tokens", schema, ["NA", "n/a"])
+    assert got.where("name IS NULL AND n IS NULL AND at IS NULL").count() == 2
+    assert got.where("name = 'a' AND n = 1 AND at IS NOT NULL").count() == 1
