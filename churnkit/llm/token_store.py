@@ -44,12 +44,17 @@ STORE_SCHEMA = (
 )
 
 
-def _frequent_pairs(pairs: np.ndarray, least: int) -> np.ndarray:
-    """Distinct pairs that occur at least ``least`` times, sorted; hashed counts rule most pairs out first."""
-    slots = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
-    likely = np.bincount(slots.view(np.int64), minlength=1 << 18)[slots.view(np.int64)] >= least
-    values, counts = np.unique(pairs[likely], return_counts=True)
-    return values[counts >= least]
+def _frequent_pairs(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs that occur at least ``least`` times, where they are, and which of them is there.
+
+    Hashed counts rule most places out before anything is sorted.
+    """
+    slots = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).view(np.int64)
+    at = np.flatnonzero((np.bincount(slots, minlength=1 << 18) >= least)[slots])
+    values, which, counts = np.unique(pairs[at], return_inverse=True, return_counts=True)
+    enough = counts >= least
+    kept = enough[which]
+    return values[enough], at[kept], (np.cumsum(enough) - 1)[which[kept]]
 
 
 def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,15 +70,13 @@ def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray
     limit = max(least, len(ids) // 64)
     while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        frequent = _frequent_pairs(pairs, limit)
+        frequent, at, rule = _frequent_pairs(pairs, limit)
         if len(frequent):
-            rule = np.searchsorted(frequent, pairs)
-            rule[rule == len(frequent)] = 0
-            at = np.flatnonzero(frequent[rule] == pairs)
             # Of pairs that overlap, every second one is replaced.
             first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-            at = at[(at - np.repeat(at[first], np.diff(first, append=len(at)))) % 2 == 0]
-            used, new = np.unique(rule[at], return_inverse=True)
+            apart = (at - np.repeat(at[first], np.diff(first, append=len(at)))) % 2 == 0
+            at = at[apart]
+            used, new = np.unique(rule[apart], return_inverse=True)
             left, right = frequent[used] >> 32, frequent[used] & 0xFFFFFFFF
             rules.append(np.stack([left, right], axis=1))
             symbols[at] = len(sizes) + new

@@ -95,7 +95,7 @@ class _Known(dict):
     """Ids (as bytes) of space-delimited chunks met before; spaces always part words, so a chunk's ids never depend on its text."""
 
     #: Bounds memory only: a chunk beyond it is encoded again each time.
-    SIZE = 400_000
+    SIZE = 1_000_000
 
     def __init__(self, encoder: WordEncoder):
         self.encoder = encoder
