@@ -4,13 +4,15 @@ Lines are sets of words, and two lines match if their sets have a Jaccard
 similarity of at least ``threshold``. The exact set-similarity join orders each
 line's words by rarity over the corpus. Lines that match must share one of
 their first few, rarest words (prefix filter), be about as long (length
-filter), and have enough words left after the shared one (positional filter);
-only such pairs are verified.
-
-Equal lines count once, however many documents hold them. A word that many
-different lines begin with is first tried against its earliest line alone.
-What matches that line is settled, so variants of one line are not compared
-with each other; only the lines left over meet all others.
+filter), and have enough words left after the shared one (positional filter).
+Each line also carries two longs in which every word flips one bit: lines
+cannot differ in fewer words than in bits. Only pairs that pass are verified.
+
+Equal lines count once, however many documents hold them. Lines that share a
+rare word are few and are all compared. A frequent word that many lines begin
+with is first tried against its earliest line alone. What matches that line is
+settled, so variants of one line are not compared with each other; only the
+lines left over meet all others.
 """
 
 from __future__ import annotations
@@ -18,50 +20,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.expressions import let, words
+from churnkit.llm.expressions import WHITE_SPACE, let, words
 from churnkit.llm.shared import new_folder
 
 THRESHOLD = 0.8
-#: Places in the tables of word frequencies and of lines to verify. Their size is fixed: more data than places
-#: makes them less selective, never wrong.
+#: Places in the tables of word frequencies and of wanted lines. Their size is fixed: more data than places makes
+#: them less selective, never wrong.
 SLOTS = 1 << 23
 #: Bits of a word's hash; the bits above them hold its frequency level.
 WORD_BITS = 58
+#: Words of this level and above, 64 occurrences or more, are frequent.
+FREQUENT = 6
+#: Stands for a missing ``doc_id``.
+NO_ID = -(1 << 63)
+ENTRY = ("doc", "n", "size", "i", "odd", "even")
 
 
-def _slot(id: Column) -> Column:
-    return F.pmod(id, F.lit(SLOTS))
+def _doc() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line that has a word: document, line number, place in the corpus, hash and text.
+    """Every line that has a word: its place (document and line number), hash and text."""
+    split = documents.select(_doc().alias("doc"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n", "line"))
+    return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc", "n", F.xxhash64("line").alias("id"), "line")
+
+
+def _shift(name: str, value: Column, by: Column) -> Column:
+    return F.call_function(name, value, by.cast("int"))
 
-    The place is one number that orders lines by document and line number; a missing ``doc_id`` comes first.
-    """
-    split = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n", "line"))
-    first = F.lit(str(-(1 << 63) - 1)).cast("decimal(20,0)")
-    at = (F.coalesce(F.col("doc_id").cast("decimal(20,0)"), first) * F.lit(1 << 31).cast("decimal(10,0)") + F.col("n")).cast("decimal(38,0)")
-    return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc_id", "n", at.alias("at"), F.xxhash64("line").alias("id"), "line")
 
+def _table(slots: DataFrame, value: Column, bits: int) -> Column:
+    """A scalar array of longs that holds ``value``, ``bits`` wide, for each slot ``id``, and 0 for all others."""
+    each = 64 // bits
+    filled = slots.groupBy(F.floor(F.col("id") / each).alias("at")).agg(F.bit_or(_shift("shiftleft", value.cast("long"), F.col("id") % each * bits)).alias("bits"))
+    every = slots.sparkSession.range(SLOTS // each).join(filled, F.col("id") == F.col("at"), "left")
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).getField("bits")).scalar()
 
-def _word_counts(lines: DataFrame) -> DataFrame:
-    """How many words of the corpus fall into each slot (``id``); there is a fixed number of slots."""
-    slots = lines.select(F.explode(words(F.col("line"))).alias("w")).select(_slot(F.shiftrightunsigned(F.xxhash64("w"), 6)).alias("id"))
-    return slots.groupBy("id").agg(F.count("*").alias("n"))
 
+def _slot(id: Column) -> Column:
+    return id.bitwiseAND(SLOTS - 1)
+
+
+def _look_up(table: Column, id: Column, bits: int) -> Column:
+    slot, each = _slot(id), 64 // bits
+    long = F.get(table, F.shiftright(slot, each.bit_length() - 1).cast("int"))
+    return _shift("shiftright", long, slot.bitwiseAND(each - 1) * bits).bitwiseAND((1 << bits) - 1)
 
-def _levels(counts: DataFrame) -> Column:
-    """A scalar array of longs with four bits for each slot: the logarithm of its count ``n``, at most 15."""
-    level = F.least(F.floor(F.log2("n")), F.lit(15)).cast("long")
-    place = F.call_function("shiftleft", level, (F.col("id") % 16 * 4).cast("int"))
-    filled = counts.groupBy(F.shiftright("id", 4).alias("at")).agg(F.bit_or(place).alias("bits"))
-    every = counts.sparkSession.range(SLOTS // 16).join(filled, F.col("id") == F.col("at"), "left")
-    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda x: x.bits)).scalar()
 
+def _holding(rows: DataFrame, id: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``id`` may be among the ``wanted`` ids, and rows whose ``id`` is not."""
+    found = _look_up(_table(wanted.select(_slot(F.col("id")).alias("id")), F.lit(1), 1), id, 1)
+    return rows.where(found == 1), rows.where(found == 0)
 
-def _level(levels: Column, id: Column) -> Column:
-    slot = _slot(id)
-    return F.call_function("shiftright", F.get(levels, F.shiftright(slot, 4).cast("int")), (slot % 16 * 4).cast("int")).bitwiseAND(15)
+
+def _word_levels(documents: DataFrame) -> Column:
+    """For each slot of word hashes the logarithm of its words' occurrences in the corpus, at most 15."""
+    slots = documents.select(F.explode(F.split("text", WHITE_SPACE)).alias("w")).where("w <> ''").select(_slot(F.shiftrightunsigned(F.xxhash64("w"), 6)).alias("id"))
+    return _table(slots.groupBy("id").agg(F.count("*").alias("n")), F.least(F.floor(F.log2("n")), F.lit(15)), 4)
 
 
 def _tokens(line: Column, levels: Column) -> Column:
@@ -70,65 +86,66 @@ def _tokens(line: Column, levels: Column) -> Column:
     Words that occur once in the corpus come first and have level 0.
     """
     hashes = F.array_distinct(F.transform(words(line), lambda w: F.shiftrightunsigned(F.xxhash64(w), 6)))
-    return F.array_sort(F.transform(hashes, lambda h: F.shiftleft(_level(levels, h), WORD_BITS).bitwiseOR(h)))
+    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(_look_up(levels, h, 4), WORD_BITS).bitwiseOR(h)))
 
 
-def _least_shared(a: Column, b: Column, threshold: float) -> Column:
-    """Words that sets of these sizes must share to match."""
-    return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
+def _flipped(tokens: Column, half: int) -> Column:
+    """A long in which each word of one half of all words flips one bit."""
+    bit = lambda t: _shift("shiftleft", F.shiftright(t, 6).bitwiseAND(1).bitwiseXOR(F.lit(half).cast("long")), t.bitwiseAND(63))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
-    """Of candidate pairs of lines (``a``, ``b``) those whose word sets match."""
-    wanted = pairs.select(F.explode(F.array(_slot(F.col("a")), _slot(F.col("b")))).alias("id")).distinct().withColumn("n", F.lit(2))
-    sets = (
-        lines.where(_level(_levels(wanted), F.col("id")) > 0)
-        .groupBy("id")
-        .agg(F.first("line").alias("line"))
-        .select("id", F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w))).alias("set"))
-    )
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
-    )
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(shared >= threshold * (F.size("set_a") + F.size("set_b") - shared) - 1e-9).drop("set_a", "set_b")
-
-
-def _near_matches(lines: DataFrame, threshold: float) -> DataFrame:
-    """For lines (``id``) that match an earlier, different line, the place of one such line's first occurrence."""
-    levels = _levels(_word_counts(lines))
+def _entries(lines: DataFrame, levels: Column, threshold: float) -> DataFrame:
+    """A row for each word by which a line can be found: the word, the line's place and size, and the word's position."""
     size = F.size("t")
     prefix = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
-    entries = (
-        lines.withColumn("levels", levels)
-        .select("id", "at", _tokens(F.col("line"), F.col("levels")).alias("t"))
-        .select("id", "at", size.alias("size"), F.posexplode(F.slice("t", F.lit(1), prefix)).alias("i", "word"))
-        .where(F.col("word") >= 1 << WORD_BITS)  # a word that occurs once leads to no other line
-    )
-    first = (
-        entries.groupBy("word").agg(F.min(F.struct("at", "id", "size", "i")).alias("first"), F.min("id").alias("a"), F.max("id").alias("b"))
-        .where("a <> b").select("word", "first")
+    tokens = lines.withColumn("levels", levels).select("doc", "n", _tokens(F.col("line"), F.col("levels")).alias("t"))
+    once = tokens.select("doc", "n", "t", size.alias("size"), _flipped(F.col("t"), 0).alias("odd"), _flipped(F.col("t"), 1).alias("even"))
+    found = once.select("*", F.posexplode(F.slice("t", F.lit(1), prefix)).alias("i", "word"))
+    return found.where(F.col("word") >= 1 << WORD_BITS).select("word", *ENTRY)  # a word that occurs once leads to no other line
+
+
+def _pairs(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    """Places of lines that share a word and pass all filters."""
+    a, b = ({c: F.col(f"{side}.{c}") for c in ENTRY} for side in "ab")
+    least = F.ceil((a["size"] + b["size"]) * (threshold / (1 + threshold)) - 1e-9)
+    differing = F.bit_count(a["odd"].bitwiseXOR(b["odd"])) + F.bit_count(a["even"].bitwiseXOR(b["even"]))
+    may_match = (
+        ((a["doc"] < b["doc"]) | ((a["doc"] == b["doc"]) & (a["n"] < b["n"])))
+        & (F.least(a["size"], b["size"]) >= least)
+        & (F.least(a["i"], b["i"]) + F.least(a["size"] - a["i"], b["size"] - b["i"]) >= least)
+        & (differing <= a["size"] + b["size"] - 2 * least)
     )
-    folder = new_folder(lines.sparkSession, "shared-words")
-    copies = entries.join(first, "word").groupBy("word", "id").agg(*[F.min(c).alias(c) for c in ("at", "size", "i")], F.min(F.struct("first.*")).alias("first"))
-    copies.write.option("compression", "zstd").parquet(folder)
-    shared = lines.sparkSession.read.parquet(folder)
-
-    def may_match(a: Column, b: Column) -> Column:
-        least = _least_shared(a.size, b.size, threshold)
-        return (F.least(a.size, b.size) >= least) & (F.least(a.i, b.i) + F.least(a.size - a.i, b.size - b.i) >= least)
-
-    own = F.struct("at", "id", "size", "i")
-    with_first = shared.where((F.col("id") != F.col("first.id")) & let(F.struct(F.col("first").alias("a"), own.alias("b")), lambda p: may_match(p.a, p.b)))
-    settled = _verified(with_first.select(F.col("first.id").alias("a"), F.col("id").alias("b"), F.col("first.at").alias("at")).distinct(), lines, threshold)
-    settled = settled.select(F.col("b").alias("id"), "at").checkpoint()
-    # Lines left over meet every earlier line of the word but the first, which they have met.
-    open_entries = shared.join(settled.select("id").distinct(), "id", "left_anti")
-    later = open_entries.select("word", own.alias("b"))
-    earlier = shared.where(F.col("id") != F.col("first.id")).select("word", own.alias("a"))
-    rest = earlier.join(later, "word").where((F.col("a.at") < F.col("b.at")) & may_match(F.col("a"), F.col("b")))
-    found = _verified(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.at").alias("at")).distinct(), lines, threshold)
-    return settled.unionByName(found.select(F.col("b").alias("id"), "at"))
+    joined = earlier.alias("a").join(later.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match)
+    return joined.select(a["doc"].alias("doc_a"), a["n"].alias("n_a"), b["doc"].alias("doc"), b["n"].alias("n")).distinct()
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """Places of the later lines of those pairs whose word sets match."""
+    folder = new_folder(lines.sparkSession, "line-pairs")
+    pairs.write.parquet(folder)
+    pairs = lines.sparkSession.read.parquet(folder)
+    wanted = pairs.select(F.explode(F.array(F.xxhash64("doc_a", "n_a"), F.xxhash64("doc", "n"))).alias("id"))
+    sets = _holding(lines, F.xxhash64("doc", "n"), wanted)[0].select("doc", "n", F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w))).alias("set"))
+    both = pairs.join(sets.select(F.col("doc").alias("doc_a"), F.col("n").alias("n_a"), F.col("set").alias("set_a")), ["doc_a", "n_a"]).join(sets, ["doc", "n"])
+    shared = F.size(F.array_intersect("set_a", "set"))
+    return both.where(shared >= threshold * (F.size("set_a") + F.size("set") - shared) - 1e-9).select("doc", "n").distinct()
+
+
+def _near_matches(documents: DataFrame, lines: DataFrame, copies: DataFrame, threshold: float) -> DataFrame:
+    """Places of lines that match an earlier, different line; of equal lines only the first is looked at."""
+    repeated, single = _holding(lines, F.col("id"), copies)
+    firsts = repeated.groupBy("id").agg(F.min(F.struct("doc", "n", "line")).alias("first")).select("first.*")
+    entries = _entries(single.select("doc", "n", "line").unionByName(firsts), _word_levels(documents), threshold)
+    folder = new_folder(lines.sparkSession, "line-words")
+    entries.withColumn("frequent", F.col("word") >= FREQUENT << WORD_BITS).write.partitionBy("frequent").option("compression", "zstd").parquet(folder)
+    entries = lines.sparkSession.read.schema(entries.schema.add("frequent", "boolean")).parquet(folder)
+    rare, frequent = (entries.where(F.col("frequent") == x).drop("frequent") for x in (False, True))
+    earliest = frequent.groupBy("word").agg(F.min(F.struct(*ENTRY)).alias("first")).select("word", "first.*")
+    settled = _verified(_pairs(rare, rare, threshold).unionByName(_pairs(earliest, frequent, threshold)), lines, threshold).checkpoint()
+    # Lines left over meet every earlier line that begins with the word.
+    left = frequent.join(settled, ["doc", "n"], "left_anti").select("word", *ENTRY)
+    return settled.unionByName(_verified(_pairs(frequent, left, threshold), lines, threshold))
 
 
 def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -138,18 +155,20 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) ->
     number; a line goes even if the line it matches goes too. Lines without a
     word stay. A null text stays null. A document whose lines all go keeps an
     empty text. Rows that share a ``doc_id`` have their lines in the same
-    places, and lose the lines at every place where one of them does.
+    places, and lose the lines at every place where one of them does. A missing
+    ``doc_id`` counts as the smallest long.
     """
     lines = _lines(documents)
-    copies = lines.groupBy("id").agg(F.min("at").alias("at"), F.count("*").alias("n")).where("n > 1").select("id", "at")
-    first = copies.unionByName(_near_matches(lines, threshold)).groupBy("id").agg(F.min("at").alias("first"))
-    removed = (
-        lines.select("doc_id", "n", "at", "id").join(first, "id").where(F.col("at") > F.col("first"))
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("n").alias("_gone"))
-    )
+    folder = new_folder(documents.sparkSession, "line-places")
+    lines.select("doc", "n", "id").write.parquet(folder)
+    places = documents.sparkSession.read.parquet(folder)
+    copies = places.groupBy("id").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("copies")).where("copies > 1").select("id", "first")
+    repeats = places.join(copies, "id").where(F.struct("doc", "n") > F.col("first")).select("doc", "n")
+    gone = repeats.unionByName(_near_matches(documents, lines, copies, threshold))
+    removed = gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("n").alias("_gone"))
     split = F.split(F.col("text"), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(split, lambda s: F.array_join(F.transform(kept, lambda i: F.get(s, i)), "\n")))
     others = [c for c in documents.columns if c != "n_removed_lines"]
-    joined = documents.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
+    joined = documents.join(removed, _doc() == F.col("_doc"), "left")
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in others], F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed_lines"))
