@@ -1,10 +1,11 @@
 """Quality rules: divergence of a document from the language it should be written in.
 
-Every document has two histograms: its characters by class, and its frequent
-function words. Both are compared by Jensen-Shannon distance with those of each
+Every document has two histograms: its characters by class, and its words, with
+a bin for each frequent function word and one for all others. Both are compared by Jensen-Shannon distance with those of each
 reference language, taken over all documents labelled with that language. A
 document that is far from every language is rejected. Histograms of short
-texts are mostly chance, so a distance counts only from a minimum length on.
+texts are mostly chance, so character classes count only from a minimum length
+on, and the fewer words a text has, the farther its words may be.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ FUNCTION_WORDS = {
 }
 #: Distances from which a document counts as unlike a language; 0 is equal, 1 has nothing in common.
 MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.9
 #: Shorter texts are not judged by the histogram.
 MIN_CHARS = 200
-MIN_FUNCTION_WORDS = 20
+#: Limit of the squared word distance of a long text, and what chance may add to it: so much times the language's
+#: share of function words, divided by the text's words. Where a fifth of all words are function words, a text
+#: without any is over the limit from about 75 words on.
+MAX_WORD_DIVERGENCE = 0.05
+WORD_CHANCE = 20.0
 
 WINDOW = 8
 
@@ -114,44 +118,46 @@ def _divergence(p: Column, q: Column) -> Column:
 
 
 def references(measured: DataFrame, languages: list[str]) -> dict[str, tuple[list[float], dict[str, float]]]:
-    """Character-class and function-word shares of each language over all its documents; a few numbers per language."""
+    """Character-class shares of each language, and its function words' shares in all words; a few numbers per language."""
     own = measured.where(F.col("lang").isin(languages))
     size = 7
-    sums = own.groupBy("lang").agg(*[F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(size)]).collect()
+    sums = own.groupBy("lang").agg(*[F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(size)], F.sum("n_words").alias("n_words")).collect()
     counts = own.select("lang", F.explode("common").alias("word", "n")).groupBy("lang", "word").agg(F.sum("n").alias("n")).collect()
     found = {}
     for row in sums:
-        total = sum(row[1:]) or 1.0
-        of = {r.word: float(r.n) for r in counts if r.lang == row.lang}
-        found[row.lang] = [v / total for v in row[1:]], {w: n / sum(of.values()) for w, n in sorted(of.items())}
+        classes = row[1 : size + 1]
+        total = sum(classes) or 1.0
+        found[row.lang] = [v / total for v in classes], {r.word: r.n / row.n_words for r in sorted(counts) if r.lang == row.lang}
     return found
 
 
 def judge(measured: DataFrame, known: dict[str, tuple[list[float], dict[str, float]]]) -> DataFrame:
     """Distances to the nearest language and the verdict, from measures and references."""
-    chars, common = F.col("n_chars"), F.aggregate(F.map_values("common"), F.lit(0), lambda a, n: a + n)
+    chars, n_words = F.col("n_chars"), F.greatest("n_words", F.lit(1))
+    other = 1 - F.aggregate(F.map_values("common"), F.lit(0), lambda a, n: a + n) / n_words
     shares = F.transform("classes", lambda c: c / F.greatest(chars, F.lit(1)))
     alike, by_class, by_word = [], [], []
     for classes, word_shares in known.values():
         bins = F.zip_with(shares, F.array(*map(F.lit, classes)), _divergence)
         class_distance = F.sqrt(F.greatest(F.aggregate(bins, F.lit(0.0), lambda a, d: a + d), F.lit(0.0)))
         expected = F.create_map(*[F.lit(x) for pair in word_shares.items() for x in pair]) if word_shares else F.create_map(F.lit(""), F.lit(0.0))
-        # Words that the text lacks add half their share; all shares together are 1.
+        # Function words that the text lacks add half their share.
+        listed = sum(word_shares.values())
         present = F.aggregate(
             F.map_entries("common"),
-            F.lit(0.5),
-            lambda a, e: a + let(F.coalesce(F.element_at(expected, e.key), F.lit(0.0)), lambda q: _divergence(e.value / F.col("n_common"), q) - q / 2),
+            F.lit(listed / 2) + _divergence(F.col("other"), F.lit(1.0 - listed)),
+            lambda a, e: a + let(F.coalesce(F.element_at(expected, e.key), F.lit(0.0)), lambda q: _divergence(e.value / n_words, q) - q / 2),
         )
         word_distance = F.sqrt(F.greatest(present, F.lit(0.0)))
         by_class.append(class_distance)
         by_word.append(word_distance)
         alike.append(
             ((chars < MIN_CHARS) | (class_distance <= MAX_CLASS_DISTANCE))
-            & ((F.col("n_common") < MIN_FUNCTION_WORDS) | (word_distance <= MAX_WORD_DISTANCE))
+            & (present <= MAX_WORD_DIVERGENCE + WORD_CHANCE * listed / n_words)
         )
     least = lambda columns: F.array_min(F.array(*columns)) if columns else F.lit(None).cast("double")
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measured.withColumn("n_common", common).select(
+    return measured.withColumn("other", other).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),
         (~base_failed & (reduce(lambda a, b: a | b, alike) if alike else F.lit(True))).alias("kept"),

@@ -48,3 +48,15 @@ def test_clean_prose_stays_and_junk_goes(spark):
     unlabelled = quality_verdicts(docs.select("doc_id", "text").selectExpr("*", "string(null) AS lang"))
     assert {r.kept for r in unlabelled.where("doc_id < 1002").collect()} == {True}
     assert quality_verdicts(docs.limit(0)).collect() == []
+
+
+def test_long_texts_without_function_words_go(spark):
+    """Made-up fragments: their characters are those of prose, but hardly any word is a function word."""
+    rng = random.Random(3)
+    rows = [(i, clean_text(rng, lang, rng.randint(30, 400)), lang) for i, lang in enumerate(rng.choices(sorted(FUNCTION_WORDS), k=200))]
+    fragment = lambda: "".join(rng.choices("aeinrst", k=6))
+    junk = [(1000 + n, " | ".join(fragment() for _ in range(n)), "en") for n in (100, 300, 3000)]
+    junk.append((5000, " ".join("the" if i % 50 == 0 else fragment() for i in range(900)), "en"))
+    got = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string")).collect()}
+    assert all(got[i].kept for i, _, _ in rows)
+    assert [(got[i].base_failed, got[i].kept) for i, _, _ in junk] == [(False, False)] * len(junk)
