@@ -85,8 +85,6 @@ def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray
         elif limit <= least:
             break
         limit = max(least, limit // 4)
-        if limit == least and not len(frequent):
-            break
     made = np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
     return base, made.astype("<u4"), symbols.astype("<u4"), sizes[base:].astype("<u4")
 

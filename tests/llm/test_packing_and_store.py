@@ -101,6 +101,16 @@ def test_grammar_round_trip_and_random_access(kind):
             assert np.array_equal(expand(base, rules, expansions, symbols, start, stop), ids[start:stop])
 
 
+def test_pairs_at_the_least_count_become_rules():
+    # Of 4,000 ids, one pair occurs 40 times and all others once.
+    ids = np.arange(10, 4010)
+    ids[::100], ids[1::100] = 1, 2
+    base, rules, symbols, expansions = compress(ids.astype(np.uint32), least=32)
+    assert rules.tolist() == [[1, 2]] and len(symbols) == 3960
+    assert np.array_equal(expand(base, rules, expansions, symbols), ids)
+    assert len(compress(ids.astype(np.uint32), least=41)[1]) == 0
+
+
 def test_token_file_round_trip(spark, docs):
     path = vocabulary_path("word_bpe_49k.json")
     folder = new_folder(spark, "tokens")
