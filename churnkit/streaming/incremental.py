@@ -13,7 +13,7 @@ as the newest row per key. Re-merging rows already merged appends nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import month_start, parse_date
@@ -23,6 +23,8 @@ from churnkit.streaming import logs
 
 WINDOW_SECONDS = 30 * 86400
 
+PROGRESS_SCHEMA = "window long, window_seconds long, source_rows long, source_checksum string"
+
 # What the merged tables look like before anything was merged.
 CHURN_EVENT_SCHEMA = (
     "request_id long, account_id string, request_date date, request_month date, reason string, notes string, loaded_at timestamp"
@@ -38,22 +40,37 @@ def _data_path(table: str) -> str:
     return f"{table.rstrip('/')}/data"
 
 
-def loaded_batches(spark: SparkSession, table: str, window_seconds: int) -> dict[int, int]:
-    """Source rows of each window recorded as loaded; fails if they were cut with another window length."""
+def loaded_batches(spark: SparkSession, table: str, window_seconds: int) -> dict[int, tuple[int, str | None]]:
+    """Count and checksum of the source rows of each window recorded as loaded; fails if they were cut with another window length.
+
+    Windows recorded without a checksum have None.
+    """
     done = logs.read_batches(spark, _progress_path(table))
     if done is None:
         return {}
-    rows = done.select("window", "window_seconds", "source_rows").collect()
+    # The schema is given, since only some of the files may have the checksum.
+    rows = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(table)).collect()
     lengths = {int(r["window_seconds"]) for r in rows}
     if lengths - {int(window_seconds)}:
         raise ValueError(f"{table} was loaded with windows of {sorted(lengths)} seconds, not {window_seconds}")
-    return {int(r["window"]): int(r["source_rows"]) for r in rows}
+    return {int(r["window"]): (int(r["source_rows"]), r["source_checksum"]) for r in rows}
+
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all values; where the nulls are counts too, since hashing skips them."""
+    values = [F.col(c) for c in rows.columns]
+    return F.xxhash64(*values, *[v.isNull() for v in values])
 
-def load_windows(activity: DataFrame, window_seconds: int = WINDOW_SECONDS) -> dict[int, int]:
-    """Load-time windows present in the source with their row counts, oldest first (two small values per window)."""
+
+def load_windows(activity: DataFrame, window_seconds: int = WINDOW_SECONDS) -> dict[int, tuple[int, str]]:
+    """Load-time windows present in the source with the count and checksum of their rows, oldest first.
+
+    The checksum is the sum of the rows' hashes, so their order does not matter and repeated rows count.
+    """
     w = F.floor(F.unix_seconds("loaded_at") / F.lit(window_seconds)).cast("long")
-    return {int(r["w"]): int(r["n"]) for r in activity.groupBy(w.alias("w")).agg(F.count("*").alias("n")).orderBy("w").collect()}
+    hashed = activity.select(w.alias("w"), _row_hash(activity).cast("decimal(38,0)").alias("h"))
+    found = hashed.groupBy("w").agg(F.count("*").alias("n"), F.sum("h").cast("string").alias("checksum")).orderBy("w")
+    return {int(r["w"]): (int(r["n"]), r["checksum"]) for r in found.collect()}
 
 
 def load_fct_activity(
@@ -72,8 +89,8 @@ def load_fct_activity(
     """
     done = loaded_batches(spark, table, window_seconds)
     loaded = 0
-    for window, source_rows in load_windows(activity, window_seconds).items():
-        if done.get(window) == source_rows:
+    for window, source in load_windows(activity, window_seconds).items():
+        if done.get(window) == source:
             continue
         if max_batches is not None and loaded >= max_batches:
             break
@@ -83,7 +100,7 @@ def load_fct_activity(
         logs.write_batch(fct_activity(batch), _data_path(table), window)
         marker = spark.range(1).select(
             F.lit(window).cast("long").alias("window"), F.lit(window_seconds).cast("long").alias("window_seconds"),
-            F.lit(source_rows).cast("long").alias("source_rows"),
+            F.lit(source[0]).cast("long").alias("source_rows"), F.lit(source[1]).alias("source_checksum"),
         )
         logs.write_batch(marker, _progress_path(table), window)
         loaded += 1

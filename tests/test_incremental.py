@@ -126,6 +126,17 @@ def test_rows_that_arrive_later_in_a_loaded_window_are_not_lost(spark, sf001, sc
     assert incremental.load_fct_activity(spark, activity, table) == 0
 
 
+def test_rows_replaced_in_a_loaded_window_are_loaded_again(spark, sf001, scratch):
+    activity = read_table(spark, sf001, "product_activity")
+    last = activity.agg(F.max("loaded_at")).first()[0]
+    corrected = activity.withColumn("account_id", F.when(F.col("loaded_at") == last, F.lit("corrected")).otherwise(F.col("account_id").cast("string")))
+    table = f"{scratch}/fct"
+    incremental.load_fct_activity(spark, activity, table)
+    assert incremental.load_fct_activity(spark, corrected.repartition(3), table) == 1
+    assert _as_counter(incremental.stored_fct_activity(spark, table)) == _as_counter(fct_activity(corrected))
+    assert incremental.load_fct_activity(spark, corrected, table) == 0
+
+
 def test_merging_an_empty_source_gives_empty_tables(spark, sf001, scratch):
     for name, merge, stored in (
         ("cancel_requests", incremental.merge_churn_events, incremental.churn_events_table),
