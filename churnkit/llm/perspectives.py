@@ -8,12 +8,12 @@ speaker says.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Roles that set the scene; they speak in every rendering and are nobody's perspective.
 SCENE_ROLES = ("system",)
-#: Consecutive turn numbers rendered as one row, so that a very long conversation is spread over many.
+#: Consecutive turn numbers, and turns at most, rendered as one row, so that a very long conversation is spread over many.
 TURNS_PER_PART = 256
 
 
@@ -28,6 +28,35 @@ def _rendered(turn: Column, speaker: Column) -> Column:
     )
 
 
+def _cut_by_position(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``turns`` with no more than ``turns_per_part`` rows in a part.
+
+    Conversations with a fuller part are sorted over many tasks and written
+    once. A turn's position is its place in its task's stretch of the
+    conversation, after the turns in the stretches before.
+    """
+    counts = turns.groupBy("conv_id", "part").count().where(F.col("count") > turns_per_part)
+    full = counts.select(F.col("conv_id").alias("_full")).distinct().checkpoint()
+    if full.isEmpty():
+        return turns
+    is_full = F.col("conv_id").eqNullSafe(F.col("_full"))
+    # Equal turns are told apart by a number, so that they too can go to several tasks.
+    order = ["conv_id", "said", "tie"]
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = turns.join(full, is_full, "left_semi").withColumn("tie", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    placed = ordered.select("conv_id", "said", F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    stretches = placed.groupBy("conv_id", "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stretches.select(
+        F.col("conv_id").alias("_conv"), F.col("task").alias("_task"), "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    position = F.col("before") + F.col("row") - F.col("first")
+    cut = placed.join(starts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("task") == F.col("_task")))
+    cut = cut.select("conv_id", F.floor(position / turns_per_part).cast("long").alias("part"), "said")
+    return turns.join(full, is_full, "left_anti").unionByName(cut)
+
+
 def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """One row per conversation, speaker and part: the rendered ``text`` and its ``loss_spans``.
 
@@ -37,15 +66,17 @@ def rotate_perspectives(conversations: DataFrame, turns_per_part: int = TURNS_PE
     end mark. Parts in which the speaker is silent have none and serve as
     context. A null role is the speaker ``unknown`` and a null text an empty
     message. Turns without a number form part -1. Ties and repeated rows are
-    ordered by role and text and all stay. A conversation of scene roles only
-    has no perspective and no row.
+    ordered by role and text and all stay. Where missing or repeated numbers
+    would put more than ``turns_per_part`` turns into a part, the conversation
+    is cut after every ``turns_per_part`` turns instead, those without a number
+    first. A conversation of scene roles only has no perspective and no row.
     """
     turns = conversations.select(
         "conv_id",
         F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).cast("long").alias("part"),
         F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"),
     )
-    parts = turns.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("turns"))
+    parts = _cut_by_position(turns, turns_per_part).groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("turns"))
     speakers = (
         turns.select(F.col("conv_id").alias("_conv"), F.col("said.role").alias("speaker")).where(~F.col("speaker").isin(*SCENE_ROLES)).distinct()
     )

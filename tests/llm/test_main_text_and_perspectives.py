@@ -63,3 +63,17 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert by[3, "unknown", -1].n_turns == 2 and (None, "dan", 2) in by
     whole = "".join(by[4, "ann", p].text[s.start : s.end] for p in range(3) for s in by[4, "ann", p].loss_spans)
     assert whole == "".join(f"t{i}<|end|>\n" for i in range(1, 600, 2))
+
+
+def test_turns_without_distinct_numbers_are_cut_by_position(spark):
+    # Made-up conversations whose turns lack a number or share one.
+    rows = [(1, None, "ann" if i % 3 else "bob", f"t{i:04}") for i in range(1000)] + [(1, 5, "ann", "again")] * 700
+    rows += [(None, 3, "cy", f"n{i:04}") for i in range(300)] + [(2, 700, "dan", "hi")]
+    got = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    by = {(r.conv_id, r.speaker, r.part): r for r in got}
+    assert len(by) == len(got) == 2 * 7 + 2 + 1 and (2, "dan", 2) in by
+    assert [by[1, "bob", p].n_turns for p in range(7)] == [256] * 6 + [1700 - 6 * 256]
+    for conv, speaker, parts in ((1, "ann", 7), (1, "bob", 7), (None, "cy", 2)):
+        said = "".join(by[conv, speaker, p].text[s.start : s.end] for p in range(parts) for s in by[conv, speaker, p].loss_spans)
+        want = sorted((t or -1, text) for c, t, role, text in rows if (c, role) == (conv, speaker))
+        assert said == "".join(f"{text}<|end|>\n" for _, text in want)
