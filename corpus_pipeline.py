@@ -26,21 +26,41 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that no other row has; the given one moves to ``given_id``.
+
+    Ids that are filled and distinct stay as they are. Otherwise all rows are
+    numbered in the order of their ids, those without one last, and written
+    once, so that a row keeps its number however often it is read.
+    """
+    docs = docs.withColumn("given_id", F.col("doc_id"))
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs
+    return docs.orderBy(F.col("doc_id").asc_nulls_last(), "text").withColumn("doc_id", F.monotonically_increasing_id()).checkpoint()
+
+
+def _with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("given_id").alias(c) if c == "doc_id" else F.col(c) for c in columns])
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rejected = quality_verdicts(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_own_ids(docs)
+    rejected = quality_verdicts(rows).where(~F.col("kept")).select("doc_id")
+    return _with_given_ids(rows.join(rejected, "doc_id", "left_anti"), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that an earlier line of the corpus repeats."""
-    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = remove_repeated_lines(_with_own_ids(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return _with_given_ids(left, docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row of it if its id is repeated."""
-    first = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the first row of each group of near duplicates."""
+    rows = _with_own_ids(docs)
+    first = near_duplicates(rows).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return _with_given_ids(rows.join(first, "doc_id", "left_semi"), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
