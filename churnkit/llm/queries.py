@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnkit.llm.exact_dedup import exact_duplicates
 from churnkit.llm.language import identify_held_out
 from churnkit.llm.line_dedup import remove_repeated_lines
 from churnkit.llm.main_text import extract_main_text
@@ -73,3 +74,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     return identify_held_out(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text, and which one of them stays."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
