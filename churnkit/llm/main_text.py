@@ -12,7 +12,7 @@ surroundings.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Comments, tags and declarations. Each character is read once, however broken the markup: a "<" outside quotes starts anew.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^<>]*+>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements whose text is never shown as text.
@@ -31,6 +32,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+# Elements that end where one of these starts beside them, as in browsers; a paragraph ends at any element that is not inline.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 BOILERPLATE = set("nav footer aside form menu button dialog fieldset".split())
 CONTENT = set("article main".split())
 # Parts of class names, ids and roles that tell boilerplate or content.
@@ -80,11 +83,19 @@ def _sense(tag: str, attributes: str, inherited: int) -> int:
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; every element that is not inline starts a new one."""
     found: list[Block] = []
-    # Open elements: tag, number, sense, shown
+    # Open elements: tag, number, sense, shown; how often each tag is open, and the places of those that are not inline.
     stack: list[tuple[str, int, int, bool]] = [("", 0, 0, True)]
-    number, links, at = 0, 0, 0
+    open_tags: Counter[str] = Counter()
+    outer = [0]
+    number, at = 0, 0
     current: Block | None = None
 
+    def close(place: int) -> None:
+        open_tags.subtract(e[0] for e in stack[place:])
+        del stack[place:]
+        while outer[-1] >= place:
+            outer.pop()
+
     def add(text: str) -> None:
         nonlocal current
         if not stack[-1][3] or not text:
@@ -92,13 +103,12 @@ def blocks(html: str) -> list[Block]:
         if current is None:
             if text.isspace():
                 return
-            holder = next(e for e in reversed(stack) if e[0] not in INLINE)
-            above = next((e for e in reversed(stack[: stack.index(holder)]) if e[0] not in INLINE), holder)
+            holder, above = stack[outer[-1]], stack[outer[-2:][0]]
             current = Block(above[1], stack[-1][2], holder[0] in ("h1", "h2", "h3", "h4", "h5", "h6"))
             found.append(current)
         text = unescape(text) if "&" in text else text
         current.parts.append(text)
-        current.linked += len(text) if links else 0
+        current.linked += len(text) if open_tags["a"] else 0
 
     while m := MARKUP.search(html, at):
         add(html[at : m.start()])
@@ -111,24 +121,20 @@ def blocks(html: str) -> list[Block]:
         elif tag == "br":
             add(" ")
         if m[1]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    links -= sum(e[0] == "a" for e in stack[i:])
-                    del stack[i:]
-                    break
+            if open_tags[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not m[3].endswith("/"):
-            if tag not in INLINE and any(e[0] == "p" for e in stack):  # a paragraph ends where the next block starts
-                i = max(i for i, e in enumerate(stack) if e[0] == "p")
-                if all(e[0] in INLINE for e in stack[i + 1 :]):
-                    links -= sum(e[0] == "a" for e in stack[i:])
-                    del stack[i:]
             if tag == "body":
-                del stack[1:]
+                close(1)
+            while tag not in INLINE and (stack[outer[-1]][0] == "p" or tag in ENDED_BY.get(stack[outer[-1]][0], ())):
+                close(outer[-1])
             number += 1
-            links += tag == "a"
+            open_tags[tag] += 1
+            if tag not in INLINE:
+                outer.append(len(stack))
             stack.append((tag, number, _sense(tag, m[3], stack[-1][2]), stack[-1][3] and tag not in UNSHOWN))
     add(html[at:])
     return [b for b in found if b.text]
@@ -146,7 +152,8 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
     """Labels of least cost: True on the source side.
 
     Positive evidence is a capacity from the source, negative evidence one to
-    the sink. Flow is pushed along shortest paths until none is left.
+    the sink. Each round measures how far every block is from the source and
+    sends all the flow that shortest paths can take, until none is left.
     """
     source, sink = len(evidence), len(evidence) + 1
     room: list[dict[int, float]] = [{} for _ in range(len(evidence) + 2)]
@@ -157,24 +164,39 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
         room[a][b] = room[a].get(b, 0.0) + price
         room[b][a] = room[b].get(a, 0.0) + price
     while True:
-        before = {source: source}
+        far = {source: 0}
         waiting = deque([source])
-        while waiting and sink not in before:
+        while waiting:
             a = waiting.popleft()
             for b, left in room[a].items():
-                if left > 1e-9 and b not in before:
-                    before[b] = a
+                if left > 1e-9 and b not in far:
+                    far[b] = far[a] + 1
                     waiting.append(b)
-        if sink not in before:
-            return [i in before for i in range(len(evidence))]
-        path = [sink]
-        while path[-1] != source:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(room[a][b] for a, b in steps)
-        for a, b in steps:
-            room[a][b] -= flow
-            room[b][a] += flow
+        if sink not in far:
+            return [i in far for i in range(len(evidence))]
+        order = [list(r) for r in room]
+        tried = [0] * len(room)
+        path = [source]
+        while path:
+            a = path[-1]
+            if a == sink:
+                steps = list(zip(path, path[1:]))
+                flow = min(room[a][b] for a, b in steps)
+                for a, b in steps:
+                    room[a][b] -= flow
+                    room[b][a] += flow
+                del path[next(i for i, (a, b) in enumerate(steps) if room[a][b] <= 1e-9) + 1 :]
+                continue
+            while tried[a] < len(order[a]):
+                b = order[a][tried[a]]
+                if room[a][b] > 1e-9 and far.get(b) == far[a] + 1:
+                    path.append(b)
+                    break
+                tried[a] += 1
+            else:
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
 
 
 def main_text(html: str | None) -> str:

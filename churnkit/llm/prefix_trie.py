@@ -260,7 +260,7 @@ def prefix_nodes(
         totals = totals.unionByName(sums).checkpoint()
 
     everyone = ids.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
-    root = everyone.join(totals.where(F.col("head") == ROOT), F.lit(True), "left").select(
+    root = everyone.withColumn("head", F.lit(ROOT)).join(totals, "head", "left").select(
         F.lit(None).cast("string").alias("head"),
         F.lit(False).alias("top"),
         "conv_id",

@@ -2,12 +2,13 @@
 
 The merge loop runs over whole pieces of text, and a text without spaces is
 one piece, so encoding in one go takes long and uses one core. Here a long
-text is halved until the parts are short, the parts are encoded in parallel,
+piece is halved until the parts are short, the parts are encoded in parallel,
 and the results are joined pairwise: the tokens next to a join are encoded
 again in a growing window until the window starts with the left side's own
-token and ends with the right side's own token. Byte-pair encodings are right
-exactly when every neighbouring pair of tokens is, so the joined ids equal
-those of the whole text.
+token and ends with the right side's own token. Within a piece, byte-pair
+encodings are right exactly when every neighbouring pair of tokens is, so the
+joined ids equal those of the whole text. Texts are never cut inside a piece
+otherwise: where white space ends, the split depends on what follows.
 
 Null texts encode as no ids and decode as an empty text. Special tokens that a
 text spells out keep their ids and are never cut.
@@ -19,14 +20,16 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.vocab import byte_encoding
+from churnkit.llm.vocab import BYTE_SPLIT, byte_encoding
 
 #: Texts up to this many characters are encoded in one go.
 LEAF_CHARS = 16_384
+PIECES = regex.compile(BYTE_SPLIT)
 
 
 def _join(encoding: tiktoken.Encoding, left: list[int], right: list[int]) -> list[int]:
@@ -46,18 +49,37 @@ def _join(encoding: tiktoken.Encoding, left: list[int], right: list[int]) -> lis
     return left + right
 
 
-def _encode_plain(encoding: tiktoken.Encoding, text: str, leaf: int, threads: int) -> list[int]:
-    """Encode a text without special tokens."""
-    cuts = [0, len(text)]
+def _encode_piece(encoding: tiktoken.Encoding, piece: str, leaf: int, threads: int) -> list[int]:
+    """Encode one long piece by halves."""
+    cuts = [0, len(piece)]
     while cuts[1] - cuts[0] > leaf:
         cuts = sorted({*cuts, *((a + b) // 2 for a, b in zip(cuts, cuts[1:]))})
-    parts = encoding.encode_ordinary_batch([text[a:b] for a, b in zip(cuts, cuts[1:])], num_threads=threads)
+    parts = encoding.encode_ordinary_batch([piece[a:b] for a, b in zip(cuts, cuts[1:])], num_threads=threads)
     while len(parts) > 1:
         pairs = [_join(encoding, a, b) for a, b in zip(parts[::2], parts[1::2])]
         parts = pairs + parts[len(pairs) * 2 :]
     return parts[0]
 
 
+def _encode_plain(encoding: tiktoken.Encoding, text: str, leaf: int, threads: int) -> list[int]:
+    """Encode a text without special tokens; only its long pieces are halved."""
+    ids: list[int] = []
+    start = solid = 0
+    spaces: list[str] = []  # pieces of white space since the last other piece; they are encoded one by one
+    for piece in PIECES.finditer(text):
+        if len(piece[0]) > leaf:
+            for part in (text[start:solid], *spaces):
+                ids += encoding.encode_ordinary(part)
+            ids += _encode_piece(encoding, piece[0], leaf, threads)
+            start = solid = piece.end()
+            spaces = []
+        elif piece[0].isspace():
+            spaces.append(piece[0])
+        else:
+            solid, spaces = piece.end(), []
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def encode_text(encoding: tiktoken.Encoding, text: str | None, leaf: int = LEAF_CHARS, threads: int = 2) -> np.ndarray:
     """The ids of one text as unsigned 32-bit integers."""
     if not text:

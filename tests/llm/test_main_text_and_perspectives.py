@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 from churnkit.llm.main_text import extract_main_text, main_text, minimum_cut
 from churnkit.llm.perspectives import rotate_perspectives
@@ -45,6 +46,22 @@ def test_odd_pages(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
+def test_broken_markup_takes_time_in_proportion():
+    """Made-up pages of a megabyte or so that never close what they open."""
+    prose = "Plain running text about one thing and another, long enough to count. " * 8
+    pages = ["<a" * 500_000, "<a '" * 200_000, "<!" * 500_000, '<a b="' * 150_000, "<li>x" * 100_000, "<div><b>x" * 50_000, "</x><i>" * 100_000]
+    pages.append("".join(f"<p>{prose}<li><a href=1>Link {i}</a>" for i in range(10_000)))
+    start = time.monotonic()
+    texts = [main_text(page) for page in pages]
+    assert time.monotonic() - start < 30
+    assert texts[-1].count(prose.strip()) == 10_000
+
+
+def test_items_and_cells_end_where_the_next_one_starts():
+    page = "<article><ul><li>One<li class=ad>Buy<li>Two</ul><table><tr><td>a<td class=promo>b<td>c<tr><td>d</table><dl><dt class=share>x<dd>y</dl></article>"
+    assert main_text(page) == "One\nTwo\na\nc\nd\ny"
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # A made-up conversation of three.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hé 😀"), (1, 3, "cy", None), (1, 4, "ann", "Bye")]

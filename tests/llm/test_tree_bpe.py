@@ -9,6 +9,7 @@ from churnkit.llm.vocab import byte_encoding, vocabulary_path, word_encoder
 
 # Made-up fragments that put every kind of piece boundary next to a join.
 FRAGMENTS = ["a", "the", " the", "'s", "'", "''", "ll", "re", " ", "  ", "\n", "\t", "12", "7", "!", "--", "é", "ß", "日本", "語", "😀", "é", " ", "aaaa", "İ"]
+SPACES = [chr(c) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0x1C, 0x0B, 0x09)]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,16 @@ def test_joined_halves_equal_the_library(path):
         assert not wrong, wrong[:3]
 
 
+def test_every_white_space_at_every_distance_from_a_cut(path):
+    encoding = byte_encoding(path)
+    texts = ["x" * at + f"{before}{space}{after}" + "yes" * 9 for at in range(12) for space in SPACES for before in (" yes ", "", " ") for after in ("a", " a", space + "!")]
+    for leaf in (8, 13):
+        wrong = [t for t, ids in zip(texts, library_ids(path, texts)) if encode_text(encoding, t, leaf).tolist() != ids]
+        assert not wrong, wrong[:3]
+    long = ["word " * 1999 + f" yes \u2003{c}" + "letters" * 3000 for c in "ab"] + ["a b" * 3000 + s * 20_000 + "end" for s in SPACES[:6]]
+    assert [encode_text(encoding, t).tolist() for t in long] == library_ids(path, long)
+
+
 def test_special_tokens_are_never_cut(path):
     text = "ab<|endoftext|>" * 9 + "<|endof"
     assert encode_text(byte_encoding(path), text, 4).tolist() == library_ids(path, [text])[0]
