@@ -62,7 +62,7 @@ def test_shares_round_half_away_from_zero(spark):
     got = [r["p"] for r in df.select(round_half_away(F.lit(100.0) * F.col("n") / F.lit(total), 1).alias("p")).collect()]
     assert got == [48.2, 19.0, 11.4, 8.6, 7.6, 5.1]
     assert _one(spark, round_half_away(F.col("v"), 1), 48.25, "v double") == 48.3
-    assert _one(spark, round_half_away(F.col("v"), 2), 1.005, "v double") == 1.0
+    assert _one(spark, round_half_away(F.col("v"), 2), 1.005, "v double") == 1.01
 
 
 def test_strip_and_unknown(spark):
