@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnkit.functions.text import strip_ws
 
@@ -29,9 +30,12 @@ USAGE_COLUMNS = [f"{p}_usage" for p in PRODUCTS]
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
-def strict_int(c: str) -> Column:
-    """Usage as INT with NULL read as 0. Junk text is an error (strict cast)."""
-    col = F.col(c)
+def strict_int(c: str, kind: T.DataType | None = None) -> Column:
+    """Usage as INT with NULL read as 0. Junk text is an error (strict cast).
+
+    Fractions round to the nearest whole number, halves to the even one.
+    """
+    col = F.bround(c) if isinstance(kind, (T.FloatType, T.DoubleType, T.DecimalType)) else F.col(c)
     return F.coalesce(col.cast("int"), F.lit(0))
 
 
@@ -47,6 +51,17 @@ def lenient_long(c: Column | str) -> Column:
     return F.coalesce(truncated.cast("long"), F.lit(0).cast("long"))
 
 
+def whole_number(c: Column, kind: T.DataType) -> Column:
+    """A cell of type ``kind`` as a whole number: fractions truncate toward zero, true is 1, NULL and junk are 0.
+
+    Text follows :func:`lenient_long`.
+    """
+    if isinstance(kind, T.StringType):
+        return lenient_long(c)
+    number = c.cast("int") if isinstance(kind, T.BooleanType) else c
+    return F.coalesce(number.try_cast("long"), F.lit(0).cast("long"))
+
+
 def total_events(cols: list[str] | None = None) -> Column:
     """Sum of the usage columns of a row (BIGINT); 0 when there are none."""
     cols = USAGE_COLUMNS if cols is None else cols

@@ -64,12 +64,13 @@ def churn_events(requests: DataFrame) -> DataFrame:
     )
 
 
-def typed_activity(activity: DataFrame) -> DataFrame:
-    """Raw activity with the parsed day ``dt`` and the 11 usage columns as INT (NULL read as 0)."""
+def typed_activity(activity: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Raw activity with the parsed day ``dt``, the 11 usage columns as INT (NULL read as 0) and any columns to ``keep``."""
     return activity.select(
         F.col("account_id").cast("string").alias("account_id"),
         parse_date("date").alias("dt"),
-        *[strict_int(c).alias(c) for c in USAGE_COLUMNS],
+        *[strict_int(c, activity.schema[c].dataType).alias(c) for c in USAGE_COLUMNS],
+        *(keep or []),
     )
 
 
@@ -104,15 +105,18 @@ def daily_usage(activity: DataFrame) -> DataFrame:
     )
 
 
-def latest_account_row(accounts: DataFrame) -> DataFrame:
+def latest_account_row(accounts: DataFrame, unnamed: bool = False) -> DataFrame:
     """Each account's record with the largest ``src_order``: its newest export row.
 
+    Records without an account id are left out, since no row can refer to
+    them. With ``unnamed`` the newest of them stays, as one row with a NULL id.
+
     ``max_by`` is an ordinary aggregate with a map-side partial step, so an
     account with a very large number of records never lands whole on one task.
     """
     cols = ["customer_segment", "channel_category", "csm_status", "created_date", "parent_account_id", "src_order"]
     picked = (
-        accounts.where(F.col("account_id").isNotNull())
+        (accounts if unnamed else accounts.where(F.col("account_id").isNotNull()))
         .groupBy(F.col("account_id").cast("string").alias("account_id"))
         .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("src_order")).alias("r"))
     )
@@ -127,6 +131,6 @@ def latest_account_row(accounts: DataFrame) -> DataFrame:
     )
 
 
-def current_accounts(accounts: DataFrame) -> DataFrame:
+def current_accounts(accounts: DataFrame, unnamed: bool = False) -> DataFrame:
     """The attribute columns of :func:`latest_account_row`."""
-    return latest_account_row(accounts).select("account_id", "segment", "market", "onboarding_type", "created_date")
+    return latest_account_row(accounts, unnamed).select("account_id", "segment", "market", "onboarding_type", "created_date")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.functions.usage import breadth, lenient_long, total_events
+from churnkit.functions.usage import breadth, total_events, whole_number
 from churnkit.operators import cohort as cohort_ops
 from churnkit.operators import features, reports, sentiment, text
 from churnkit.operators.normalize import daily_usage, typed_activity
@@ -89,7 +89,7 @@ def usage_coerce_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity with every *_usage and *_access column leniently coerced: junk and NULL give 0."""
     activity = read_table(spark, data_dir, ACTIVITY)
     cols = [c for c in activity.columns if c.endswith("_usage") or c.endswith("_access")]
-    return activity.withColumns({c: lenient_long(c) for c in cols})
+    return activity.withColumns({c: whole_number(F.col(c), activity.schema[c].dataType) for c in cols})
 
 
 def usage_total(spark: SparkSession, data_dir: str) -> DataFrame:

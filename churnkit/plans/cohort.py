@@ -50,8 +50,8 @@ def labeled_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_account_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's newest record in export order."""
-    return current_accounts(read_table(spark, data_dir, ACCOUNTS))
+    """Each account's newest record in export order; records without an account id count as one account."""
+    return current_accounts(read_table(spark, data_dir, ACCOUNTS), unnamed=True)
 
 
 def cohort_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ RETAINED_ACCOUNTS_SQL = f"{_COHORT_CTES} SELECT account_id FROM retained_ids ORD
 RETAINED_FEATURES_SQL = f"{_COHORT_CTES} SELECT {_LABELED_COLS} FROM retained"
 LABELED_COHORT_SQL = f"{_COHORT_CTES} SELECT {_LABELED_COLS}, churned FROM labeled"
 LATEST_ACCOUNT_ROW_SQL = (
-    f"WITH {latest_account_cte().strip()} SELECT account_id, segment, market, onboarding_type, created_date FROM latest"
+    f"WITH {latest_account_cte(unnamed=True).strip()} SELECT account_id, segment, market, onboarding_type, created_date FROM latest"
 )
 COHORT_WITH_ATTRIBUTES_SQL = f"""{_COHORT_CTES}
 SELECT {_LABELED_COLS}, churned, segment, market, onboarding_type, created_date FROM with_attrs"""

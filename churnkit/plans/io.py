@@ -10,13 +10,17 @@ from churnkit.functions.dates import parse_date
 from churnkit.operators.normalize import dim_accounts, with_churn_date
 from churnkit.plans.incremental import state_dir
 from churnkit.sources import files
+from churnkit.sources.loads import bind_tables
 from churnkit.sources.tables import (
     ACCOUNTS,
     RAW_ACCOUNT_SCHEMA,
     REQUESTS,
+    SOURCE_TABLES,
     check_sources,
     read_optional_accounts,
     read_table,
+    table_path,
+    try_read,
 )
 
 REQUEST_DATE_COLUMNS = ["churn_date", "created_date", "saved_date", "winback_date"]
@@ -29,6 +33,16 @@ def source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def bind_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the sources that exist known to SQL as ``churn``, ``accounts`` and ``activity``, and count their rows through these names."""
+    found = {source: try_read(spark, table_path(data_dir, table)) for source, table in SOURCE_TABLES}
+    tables = {source: table for source, table in found.items() if table is not None}
+    if not tables:
+        raise FileNotFoundError(f"{data_dir} holds none of the sources")
+    bind_tables(tables)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{source}' AS source, count(*) AS rows FROM {source}" for source in tables))
+
+
 def parse_request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with their four date columns parsed as dates, month first for slashed forms."""
     requests = read_table(spark, data_dir, REQUESTS)

@@ -8,11 +8,13 @@ a rerun after a stop leaves the same tables with the same rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.functions.usage import USAGE_COLUMNS
 from churnkit.operators import cohort as cohort_ops
-from churnkit.operators import features, reports, sentiment, text
+from churnkit.operators import features, reports, sentiment, snapshots, text
+from churnkit.operators.exports import daily_usage_of_exports
 from churnkit.operators.normalize import current_accounts, daily_usage
 from churnkit.operators.profile import request_problems
 from churnkit.plans.incremental import state_dir
@@ -31,6 +33,7 @@ from churnkit.sources.tables import (
     require_activity_columns,
     require_columns,
     require_request_columns,
+    try_read,
 )
 
 
@@ -82,18 +85,17 @@ COHORT_RATE_TABLES = {
 def churn_cohort_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Churned versus retained cohort, comparisons, churn-rate tables and the modeling dataset.
 
-    Account records are optional: when the source is missing or empty, the
-    attribute columns and the attribute rate tables are left out.
+    Usage columns are found by name, so an export may have any of them. Account
+    records are optional: when the source is missing or empty, the attribute
+    columns and the attribute rate tables are left out; rate tables of an earlier
+    run in the same folder become empty.
     """
     requests = require_request_columns(read_table(spark, data_dir, REQUESTS))
     activity = require_activity_columns(read_table(spark, data_dir, ACTIVITY), with_usage=False)
     accounts = read_optional_accounts(spark, data_dir)
 
     out = _out(spark, out_dir, "cohort" if accounts is not None else "cohort_without_accounts", data_dir)
-    usage_cols = [c for c in USAGE_COLUMNS if c in activity.columns]
-    if len(usage_cols) != len(USAGE_COLUMNS):
-        raise ValueError(f"{ACTIVITY} is missing usage columns: {sorted(set(USAGE_COLUMNS) - set(usage_cols))}")
-    daily = _materialize(spark, daily_usage(activity), f"{out}/_daily_usage")
+    daily = _materialize(spark, daily_usage_of_exports([activity]), f"{out}/_daily_usage")
     churned = features.churned_features(requests, daily)
     retained = features.retained_features(requests, daily, features.latest_activity_date(activity))
     labeled = cohort_ops.labeled_cohort(churned, retained)
@@ -105,6 +107,8 @@ def churn_cohort_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write_table(cohort_ops.churn_rate_by_inactivity(cohort), f"{out}/churn_rate_by_inactivity")
     for name, column in COHORT_RATE_TABLES.items():
         rates = cohort_ops.churn_rate_by(cohort, column)
+        if rates is None and try_read(spark, f"{out}/{name}") is not None:
+            rates = spark.createDataFrame([], f"{column} string, churn_rate double")  # replaces the rates of an earlier run with accounts
         if rates is not None:
             write_table(rates, f"{out}/{name}")
     return _materialize(spark, cohort_ops.modeling_dataset(cohort), f"{out}/modeling_dataset")
@@ -137,3 +141,22 @@ def request_quality_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     )
     write_table(problems.where(problems["problem"].isNull()).drop("problem"), f"{out}/usable_requests")
     return _materialize(spark, quarantined_requests(problems), f"{out}/quarantined_requests")
+
+
+FIRST_SNAPSHOT, LAST_SNAPSHOT = dt.date(2023, 4, 1), dt.date(2024, 6, 1)
+
+
+def churn_training_panel_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first: dt.date = FIRST_SNAPSHOT, last: dt.date = LAST_SNAPSHOT
+) -> DataFrame:
+    """Monthly snapshots of every live account with its usage until then, labelled by what happened in the 30 days after."""
+    requests = require_request_columns(read_table(spark, data_dir, REQUESTS))
+    activity = require_activity_columns(read_table(spark, data_dir, ACTIVITY), with_usage=True)
+    panel = snapshots.training_panel(requests, daily_usage(activity), snapshots.month_starts(first, last))
+    return _materialize(spark, panel, f"{_out(spark, out_dir, 'training_panel', data_dir)}/training_panel")
+
+
+def evolving_activity_job(spark: SparkSession, exports: list[DataFrame], out_dir: str) -> DataFrame:
+    """Activity exports with usage columns of their own rolled up into one daily table, written with every column found."""
+    daily = _materialize(spark, daily_usage_of_exports(exports), f"{out_dir.rstrip('/')}/daily_usage")
+    return daily.select("account_id", "date", "events_all", "categories_used")

@@ -73,12 +73,12 @@ daily AS (
 )"""
 
 
-def latest_account_cte() -> str:
+def latest_account_cte(unnamed: bool = False) -> str:
     return f"""
 latest AS (
   SELECT account_id, customer_segment AS segment, channel_category AS market, csm_status AS onboarding_type,
          {parse_date('created_date')} AS created_date, parent_account_id, src_order
   FROM account_dims
-  WHERE account_id IS NOT NULL
+  WHERE account_id IS NOT NULL OR {unnamed}
   QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY src_order DESC) = 1
 )"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.text import blank_as
 from churnkit.operators import sentiment as sent
 from churnkit.operators import text as ops
+from churnkit.operators import themes
 from churnkit.operators.normalize import current_accounts
 from churnkit.sources.tables import ACCOUNTS, LEXICON, REQUESTS, STOP_WORDS, read_table
 
@@ -111,3 +112,8 @@ def sentiment_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent terms for very large note volumes, from mergeable per-partition counts."""
     return ops.approx_top_terms(_cleaned(spark, data_dir))
+
+
+def cancellation_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's theme among a few that its words suggest, with the theme's leading terms."""
+    return themes.request_themes(_cleaned(spark, data_dir))

@@ -67,6 +67,33 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens:
     return text.select(*map(typed, schema))
 
 
+#: Texts that stand for a missing value in exports of common tools, empty text included.
+NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+# Given to cells without any text; no exported cell holds this character.
+_NO_TEXT = "\x00"
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType, null_tokens: list[str] | None = None) -> DataFrame:
+    """Read a comma-separated export in which a cell is NULL only if it holds nothing or one of ``null_tokens``.
+
+    Tokens are compared with the whole text, outer spaces and case included.
+    Unlike :func:`read_csv`, quoted empty text stays empty text unless it is a
+    token. A cell that does not fit its column's type is an error.
+    """
+    tokens = NULL_TOKENS if null_tokens is None else null_tokens
+    strings = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    text = spark.read.options(**_READ_OPTIONS).options(nullValue=_NO_TEXT, emptyValue="").schema(strings).csv(path)
+
+    def typed(field: T.StructField) -> Column:
+        cell = F.col(f"`{field.name}`")
+        value = F.when(~cell.isin(tokens), cell) if tokens else cell
+        if isinstance(field.dataType, T.TimestampType):
+            return F.to_timestamp(value, TIMESTAMP_FORMAT).alias(field.name)
+        return value.cast(field.dataType).alias(field.name)
+
+    return text.select(*map(typed, schema))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a comma-separated file with a header, inferring column types (one extra pass)."""
     return spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path)

@@ -82,7 +82,7 @@ def require_activity_columns(activity: DataFrame, with_usage: bool, source: str
     return require_columns(activity, required, source)
 
 
-def _is_missing_source(err: AnalysisException) -> bool:
+def is_missing_source(err: AnalysisException) -> bool:
     text = str(err)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
@@ -95,7 +95,7 @@ def try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if _is_missing_source(err):
+        if is_missing_source(err):
             return None
         raise
 

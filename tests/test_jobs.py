@@ -40,6 +40,19 @@ def test_cohort_job_without_accounts(spark, sf001, scratch):
     assert os.path.exists(f"{out}/feature_means") and not os.path.exists(f"{out}/churn_rate_by_segment")
 
 
+def test_cohort_job_replaces_rates_of_a_run_with_accounts(spark, sf001, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/cohort"
+    jobs.churn_cohort_job(spark, sf001, out)
+    assert spark.read.parquet(f"{out}/churn_rate_by_segment").count() > 0
+    spark.read.parquet(f"{sf001}/cancel_requests.parquet").write.parquet(f"{src}/cancel_requests.parquet")
+    # An export that has two usage columns only, one of them new.
+    usage = spark.read.parquet(f"{sf001}/product_activity.parquet").selectExpr("account_id", "date", "pos_usage", "boost_usage AS kiosk_usage")
+    usage.write.parquet(f"{src}/product_activity.parquet")
+    dataset = jobs.churn_cohort_job(spark, src, out)
+    assert dataset.where("events_30d > 0").count() > 0 and dataset.agg({"breadth_max_30d": "max"}).first()[0] == 2
+    assert spark.read.parquet(f"{out}/churn_rate_by_segment").count() == 0
+
+
 def test_text_job_writes_summaries(spark, sf001, scratch):
     out = f"{scratch}/text"
     enriched = jobs.churn_text_job(spark, sf001, out)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from churnkit.plans import building_blocks, cohort, incremental, io, jobs, lifecycle, model, profile, report, text
+from churnkit.plans import building_blocks, cohort, incremental, io, jobs, lifecycle, model, profile, report, retention, text
 from churnkit.plans.oracle import oracle_queries
 from churnkit.testing import compare
 
-MODULES = [report, cohort, text, profile, io, jobs, incremental, model, lifecycle, building_blocks]
+MODULES = [report, cohort, text, profile, io, jobs, incremental, model, lifecycle, building_blocks, retention]
 ORDERED = {"top_reasons", "monthly_churn", "term_frequencies", "top_keywords", "top_primary_reasons", "retained_accounts", "churn_reason_transitions"}
 
 
