@@ -58,11 +58,6 @@ def words(c: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))), F.lit(_WORD), 0)
 
 
-def remove_words(tokens: Column, stop: Column) -> Column:
-    """Drop the tokens found in the array ``stop``, keeping order and repeats."""
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
-
-
 def split_words(c: Column | str) -> Column:
     """Space-separated words of cleaned text; empty text gives an empty array."""
     text = F.coalesce(_col(c), F.lit(""))

@@ -10,8 +10,8 @@ Scoring rule, over the words of the cleaned text:
 4. The score is the mean of the scored hits' values, 0.0 when there are none.
 
 Values are summed as decimals, so the mean and its label do not depend on
-floating-point summation order. The lexicon enters the plan once as a map
-value (a bounded scalar subquery); each row is scored with array functions.
+floating-point summation order. The lexicon enters the plan once as a hash
+table; each row is scored with array functions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.functions.text import split_words
-from churnkit.operators.text import MAX_WORD_TABLE_ROWS
+from churnkit.operators.text import look_up, word_table
 
 NEGATIONS = ["no", "not", "never"]
 POSITIVE_ABOVE = 0.05
@@ -29,20 +29,10 @@ _DEC = "decimal(24,10)"
 _HIT = f"struct<p:{_DEC},i:{_DEC},m:boolean>"
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as one MAP<word, struct<polarity, intensity, is_modifier>> value."""
-    entry = F.struct(
-        F.col("word"),
-        F.struct(
-            F.col("polarity").cast(_DEC).alias("p"),
-            F.col("intensity").cast(_DEC).alias("i"),
-            F.col("is_modifier").alias("m"),
-        ),
-    )
-    checked = F.when(F.count("*") <= MAX_WORD_TABLE_ROWS, F.map_from_entries(F.collect_list(entry))).otherwise(
-        F.raise_error(F.lit(f"polarity_lexicon has more than {MAX_WORD_TABLE_ROWS} rows"))
-    )
-    return lexicon.agg(checked.alias("v")).scalar()
+def lexicon_table(lexicon: DataFrame) -> Column:
+    """The lexicon as a hash table of polarity, intensity and whether the word is a modifier."""
+    entry = F.struct(F.col("polarity").cast(_DEC).alias("p"), F.col("intensity").cast(_DEC).alias("i"), F.col("is_modifier").alias("m"))
+    return word_table(lexicon, entry, "polarity_lexicon")
 
 
 def _scored_values(tokens: Column, hits: Column) -> Column:
@@ -100,11 +90,11 @@ def with_sentiment(cleaned: DataFrame, lexicon: DataFrame, source: str = "weight
     Each stage is its own column, referenced more than once by the next, so
     the optimizer keeps the stages apart and every array is built once per row.
     """
-    lex = lexicon_map(lexicon)
+    lex = lexicon_table(lexicon)
     staged = (
         cleaned.withColumn("_tok", split_words(source))
         .withColumn("_lex", lex)
-        .withColumn("_hits", F.transform(F.col("_tok"), lambda t: F.try_element_at(F.col("_lex"), t)))
+        .withColumn("_hits", F.transform(F.col("_tok"), lambda t: look_up(F.col("_lex"), t)))
         .withColumn("_vals", _scored_values(F.col("_tok"), F.col("_hits")))
         .withColumn("sentiment", _mean(F.col("_vals")))
         .drop("_tok", "_lex", "_hits", "_vals")

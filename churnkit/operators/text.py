@@ -2,8 +2,9 @@
 
 Cleaning and scoring work on arrays inside each row with higher-order
 functions, so they run as JVM expressions and need no shuffle. The stop-word
-list and the lexicon are small fixed word tables; each enters the plan once as
-a scalar subquery, guarded by a size check, instead of being joined to every token.
+list and the lexicon enter the plan once, as hash tables: a word is compared
+with the few entries that share its bucket, however long the list is. A size
+check guards them, since every task holds them.
 """
 
 from __future__ import annotations
@@ -11,23 +12,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions.text import blank_as, remove_words, split_words, weighted_text, words
+from churnkit.functions.text import blank_as, split_words, weighted_text, words
 
-# Upper bound on the rows of a word table that may be inlined into every task.
-MAX_WORD_TABLE_ROWS = 100_000
+# Upper bound on the rows of a word table that every task may hold.
+MAX_WORD_TABLE_ROWS = 1_000_000
+BUCKETS = 1 << 14
 
 
-def _bounded(df: DataFrame, agg: Column, what: str) -> Column:
-    """A scalar subquery over a word table that fails when the table exceeds the bound."""
-    checked = F.when(
-        F.count("*") <= MAX_WORD_TABLE_ROWS, agg
-    ).otherwise(F.raise_error(F.lit(f"{what} has more than {MAX_WORD_TABLE_ROWS} rows")))
-    return df.agg(checked.alias("v")).scalar()
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
 
 
-def stop_word_array(stop_words: DataFrame) -> Column:
-    """The stop words as one ARRAY<STRING> value."""
-    return _bounded(stop_words, F.collect_set("word"), "stop_words")
+def word_table(words: DataFrame, entry: Column, what: str) -> Column:
+    """A hash table over a table of distinct words, as one value: for every bucket, its words ``w`` with their entries ``e``."""
+    filled = words.groupBy(_bucket(F.col("word")).alias("at")).agg(F.collect_list(F.struct(F.col("word").alias("w"), entry.alias("e"))).alias("entries"))
+    every = words.sparkSession.range(BUCKETS).join(filled, F.col("id") == F.col("at"), "left")
+    table = F.sort_array(F.collect_list(F.struct("id", F.coalesce("entries", F.array()).alias("entries")))).getField("entries")
+    too_long = F.raise_error(F.lit(f"{what} has more than {MAX_WORD_TABLE_ROWS} rows"))
+    return every.agg(F.when(F.sum(F.coalesce(F.size("entries"), F.lit(0))) <= MAX_WORD_TABLE_ROWS, table).otherwise(too_long).alias("v")).scalar()
+
+
+def look_up(table: Column, word: Column) -> Column:
+    """The entry of a word, or NULL."""
+    return F.get(F.filter(F.get(table, _bucket(word)), lambda x: x.w == word), F.lit(0)).e
 
 
 def with_weighted_text(requests: DataFrame) -> DataFrame:
@@ -40,10 +47,9 @@ def with_weighted_text(requests: DataFrame) -> DataFrame:
 
 def with_clean_text(df: DataFrame, stop_words: DataFrame, source: str = "weighted_text_raw") -> DataFrame:
     """Adds ``weighted_text``: lower-cased a-z words minus stop words, order and repeats kept."""
-    stops = stop_word_array(stop_words)
-    return df.withColumn("_stops", stops).withColumn(
-        "weighted_text", F.array_join(remove_words(words(source), F.col("_stops")), " ")
-    ).drop("_stops")
+    stops = word_table(stop_words.select("word").distinct(), F.lit(True), "stop_words")
+    kept = F.filter(words(source), lambda w: look_up(F.col("_stops"), w).isNull())
+    return df.withColumn("_stops", stops).withColumn("weighted_text", F.array_join(kept, " ")).drop("_stops")
 
 
 def cleaned_requests(requests: DataFrame, stop_words: DataFrame) -> DataFrame:
