@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators.features import WINDOWS, feature_columns
+from churnkit.operators.joins import left_join_known
 
 COHORT_FEATURES = feature_columns(WINDOWS) + ["days_since_last_use"]
 ATTRIBUTE_COLUMNS = ["segment", "market", "onboarding_type"]
@@ -24,8 +25,8 @@ def cohort_with_attributes(cohort: DataFrame, current: DataFrame | None) -> Data
     """
     if current is None:
         return cohort
-    attrs = current.select("account_id", *ATTRIBUTE_COLUMNS, "created_date")
-    return cohort.join(attrs, on="account_id", how="left")
+    attrs = current.select(F.col("account_id").alias("_account"), *ATTRIBUTE_COLUMNS, "created_date")
+    return left_join_known(cohort, attrs, "account_id", "_account").select("account_id", *[c for c in cohort.columns if c != "account_id"], *attrs.columns[1:])
 
 
 def modeling_dataset(cohort: DataFrame) -> DataFrame:

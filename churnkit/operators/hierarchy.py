@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.operators.joins import left_join_known
 from churnkit.operators.normalize import latest_account_row
 
 MAX_ROUNDS = 64
@@ -25,7 +26,7 @@ MAX_ROUNDS = 64
 def _initial_pointers(links: DataFrame) -> DataFrame:
     """(node, target, steps, done, dangling) before any doubling round."""
     known = links.select(F.col("node").alias("_has_row"))
-    joined = links.join(known, links["parent"] == known["_has_row"], "left")
+    joined = left_join_known(links, known, "parent", "_has_row")
     stops = F.col("parent").isNull() | F.col("_has_row").isNull()
     return joined.select(
         "node",

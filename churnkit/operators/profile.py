@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.dates import month_start, parse_date, utc_date, week_start
@@ -19,51 +19,37 @@ from churnkit.functions.usage import PRODUCTS, USAGE_COLUMNS, lenient_long
 def activity_quality_profile(activity: DataFrame, accounts: DataFrame) -> DataFrame:
     """One-row data-quality profile of the activity feed.
 
-    Unknown accounts are found from per-account row counts, so only one row
-    per account meets the account table, however many rows an account has.
+    All but the exact repeats come from one row per account and day, so no task
+    sees more of an account than its days, however many rows it has.
     """
     rows = activity.select(
-        "*",
+        "account_id",
         parse_date("date").alias("_dt"),
         reduce(lambda a, c: a + F.col(c).isNull().cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")).alias("_nulls"),
         reduce(
             lambda a, c: a + F.coalesce(F.col(c) < 0, F.lit(False)).cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")
         ).alias("_neg"),
     )
-    totals = rows.agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("account_id").isNull()).alias("null_account_rows"),
-        F.count_if(F.col("_dt").isNull()).alias("bad_date_rows"),
-        F.sum("_nulls").alias("null_usage_cells"),
-        F.sum("_neg").alias("negative_usage_cells"),
-    )
-    known = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    unknown = (
-        activity.where(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.count("*").alias("_n"))
-        .join(known, "account_id", "left_anti")
-        .agg(F.coalesce(F.sum("_n"), F.lit(0).cast("long")))
-        .scalar()
-    )
+    days = rows.groupBy("account_id", "_dt").agg(F.count("*").alias("_n"), F.sum("_nulls").alias("_nulls"), F.sum("_neg").alias("_neg"))
+    known = accounts.select(F.col("account_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    flagged = days.join(known, F.col("account_id") == F.col("_known"), "left")
+    named, dated = F.col("account_id").isNotNull(), F.col("_dt").isNotNull()
+
+    def total(column: str, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(column if where is None else F.when(where, F.col(column))), F.lit(0))
+
     distinct_rows = activity.distinct().agg(F.count("*")).scalar()
-    multi = (
-        rows.where(F.col("account_id").isNotNull() & F.col("_dt").isNotNull())
-        .groupBy("account_id", "_dt")
-        .agg(F.count("*").alias("_n"))
-        .agg(F.count_if(F.col("_n") > 1))
-        .scalar()
-    )
-    return totals.select(
-        "rows",
-        (F.col("rows") - distinct_rows).alias("exact_repeat_rows"),
-        "null_account_rows",
-        "bad_date_rows",
-        unknown.alias("unknown_account_rows"),
-        multi.alias("multi_row_account_days"),
-        F.coalesce("null_usage_cells", F.lit(0).cast("long")).alias("null_usage_cells"),
-        F.coalesce("negative_usage_cells", F.lit(0).cast("long")).alias("negative_usage_cells"),
+    totals = flagged.agg(
+        total("_n").alias("rows"),
+        total("_n", ~named).alias("null_account_rows"),
+        total("_n", ~dated).alias("bad_date_rows"),
+        total("_n", named & F.col("_known").isNull()).alias("unknown_account_rows"),
+        F.count_if(named & dated & (F.col("_n") > 1)).alias("multi_row_account_days"),
+        total("_nulls").alias("null_usage_cells"),
+        total("_neg").alias("negative_usage_cells"),
     )
+    repeats = (F.col("rows") - distinct_rows).alias("exact_repeat_rows")
+    return totals.select("rows", repeats, *totals.columns[1:])
 
 
 def late_activity_arrivals(activity: DataFrame, late_days: int = 3) -> DataFrame:
@@ -160,7 +146,7 @@ def account_usage_summary(daily: DataFrame) -> DataFrame:
 
 def breadth_distribution(daily: DataFrame) -> DataFrame:
     """Account-days and accounts per number of products used that day."""
-    total = daily.select(F.count("*").alias("c")).scalar()
+    total = F.sum("account_days").over(Window.partitionBy())  # over the few grouped rows
     return (
         daily.groupBy("categories_used")
         .agg(F.count("*").alias("account_days"), F.count_distinct("account_id").alias("accounts"))
@@ -206,9 +192,9 @@ def accounts_never_active(current: DataFrame, daily: DataFrame, requests: DataFr
 def activity_after_request(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Requests whose account kept using the product on or after the request date.
 
-    Anchors and days are unioned and ordered by day within each account; a
-    frame from the current row to the end reads each anchor's later days in
-    one pass, without pairing anchors with days.
+    Anchors and days are unioned and ordered by day within each account, the
+    latest first, so running totals hold each anchor's later days without
+    pairing anchors with days.
     """
     anchors = (
         requests.select(F.col("account_id"), parse_date("churn_date").alias("churn_dt"))
@@ -229,7 +215,7 @@ def activity_after_request(requests: DataFrame, daily: DataFrame) -> DataFrame:
         F.unix_date("date").alias("_d"),
         F.col("events_all").alias("_ev"),
     )
-    later = Window.partitionBy("account_id").orderBy("_t").rangeBetween(0, Window.unboundedFollowing)
+    later = Window.partitionBy("account_id").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     scored = a.unionByName(d).select(
         "account_id",
         "_t",
