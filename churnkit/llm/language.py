@@ -34,6 +34,8 @@ UNKNOWN = "und"
 FEATURES = 8192
 #: Labelled rows per language that the machines learn from.
 SAMPLE_PER_LANGUAGE = 400
+#: Rows of all languages together; with many languages each has fewer.
+SAMPLE_ROWS = 4000
 
 
 def family(language: str) -> str:
@@ -60,16 +62,20 @@ def features(text: str | None) -> np.ndarray | None:
     return np.sqrt(counts / total) if total else None
 
 
-def train_machine(x: np.ndarray, positive: np.ndarray, rounds: int = 300, cost: float = 10.0) -> np.ndarray:
-    """Weights and bias of a linear support vector machine with squared hinge loss, by accelerated gradient steps."""
+def train_machine(x: np.ndarray, positive: np.ndarray, used: np.ndarray | None = None, rounds: int = 300, cost: float = 10.0) -> np.ndarray:
+    """Weights and bias of a linear support vector machine with squared hinge loss, by accelerated gradient steps.
+
+    ``used`` marks the rows to learn from. The rows are never copied or widened.
+    """
+    used = np.ones(len(x), dtype=bool) if used is None else used
     y = np.where(positive, 1.0, -1.0)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)) * cost
-    x = np.hstack([x, np.ones((len(x), 1))])
+    share = np.where(positive, 0.5 / max((positive & used).sum(), 1), 0.5 / max((~positive & used).sum(), 1)) * used * cost
     step = 1.0 / (1.0 + 4.0 * cost)
-    w = ahead = np.zeros(x.shape[1])
+    w = ahead = np.zeros(x.shape[1] + 1)
     for i in range(rounds):
-        short = np.maximum(0.0, 1.0 - y * (x @ ahead))
-        new = ahead - step * (ahead - 2.0 * ((share * y * short) @ x))
+        short = np.maximum(0.0, 1.0 - y * (x @ ahead[:-1].astype(x.dtype) + ahead[-1]))
+        pull = share * y * short
+        new = ahead - step * (ahead - 2.0 * np.append(pull.astype(x.dtype) @ x, pull.sum()))
         ahead, w = new + (i / (i + 3)) * (new - w), new
     return w
 
@@ -102,21 +108,29 @@ class LanguageModel:
         return best, float(1 / (1 + np.exp(-4 * least)))
 
 
-def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from up to ``per_language`` rows of each ``lang``, picked by a hash of ``doc_id``; rows without text or label don't count."""
+def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rows: int = SAMPLE_ROWS) -> LanguageModel:
+    """Learn from up to ``per_language`` rows of each ``lang``, and about ``rows`` in all, picked by a hash of ``doc_id``.
+
+    Rows without text or label don't count.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    count = usable.agg(F.count_distinct("lang")).first()[0]
+    per_language = max(1, min(per_language, rows // max(count, 1)))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = usable.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
-    rows = usable.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
+    chosen = usable.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi").select("lang", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(lang, x.astype(np.float32).tobytes()) for lang, text in zip(*(c.to_pylist() for c in batch.columns)) if (x := features(text)) is not None]
+            found = [(lang, x.astype(np.float16).tobytes()) for lang, text in zip(*(c.to_pylist() for c in batch.columns)) if (x := features(text)) is not None]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.binary()))], names=["lang", "x"])
 
-    sample = sorted(tuple(r) for r in rows.mapInArrow(describe, "lang string, x binary").collect())
-    languages = np.array([r[0] for r in sample], dtype=object)
-    x = np.array([np.frombuffer(r[1], dtype=np.float32) for r in sample]).reshape(len(sample), FEATURES)
+    sample = chosen.mapInArrow(describe, "lang string, x binary").orderBy("lang", "x").toArrow()
+    languages = np.array(sample["lang"].to_pylist(), dtype=object)
+    x = np.empty((sample.num_rows, FEATURES), dtype=np.float32)
+    for i, row in enumerate(sample["x"]):
+        x[i] = np.frombuffer(row.as_buffer(), dtype=np.float16)
+    del sample
     members: dict[str, list[str]] = {}
     for language in sorted(set(languages)):
         members.setdefault(family(language), []).append(language)
@@ -126,8 +140,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
     by_pair = {}
     for group in members.values():
         for a, b in combinations(group, 2):
-            rows_of = (languages == a) | (languages == b)
-            by_pair[a, b] = train_machine(x[rows_of], languages[rows_of] == a)
+            by_pair[a, b] = train_machine(x, languages == a, (languages == a) | (languages == b))
     return LanguageModel(families, members, by_family, by_pair)
 
 

@@ -1,9 +1,11 @@
 """Quality rules: divergence of a document from the language it should be written in.
 
 Every document has two histograms: its characters by class, and its words, with
-a bin for each frequent function word and one for all others. Both are compared by Jensen-Shannon distance with those of each
-reference language, taken over all documents labelled with that language. A
-document that is far from every language is rejected. Histograms of short
+a bin for each frequent word and one for all others. Both are compared by
+Jensen-Shannon distance with those of each reference language. The languages
+are those that documents are labelled with, and their frequent words and
+histograms are taken over all these documents. A document that is far from
+every language is rejected. Histograms of short
 texts are mostly chance, so character classes count only from a minimum length
 on, and the fewer words a text has, the farther its words may be.
 """
@@ -12,24 +14,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.expressions import WHITE_SPACE, let, words
 
-# The most frequent function words of the reference languages.
-FUNCTION_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "en": "the of and to in a is that it was for with as on be by this are from at",
-    "es": "de la que el en y a los se del las un por con no una su para es al",
-    "fr": "de la le et les des en un du une que est pour qui dans par au sur pas plus",
-}
+#: Frequent words that stand for a language, and the labelled documents it takes to know them.
+FREQUENT_WORDS = 20
+MIN_DOCUMENTS = 10
 #: Distances from which a document counts as unlike a language; 0 is equal, 1 has nothing in common.
 MAX_CLASS_DISTANCE = 0.3
 #: Shorter texts are not judged by the histogram.
 MIN_CHARS = 200
 #: Limit of the squared word distance of a long text, and what chance may add to it: so much times the language's
-#: share of function words, divided by the text's words. Where a fifth of all words are function words, a text
+#: share of frequent words, divided by the text's words. Where a fifth of all words are frequent words, a text
 #: without any is over the limit from about 75 words on.
 MAX_WORD_DIVERGENCE = 0.05
 WORD_CHANCE = 20.0
@@ -79,9 +77,22 @@ def _counted(values: Column) -> Column:
     return let(F.array_sort(values), runs)
 
 
-def measures(documents: DataFrame, function_words: dict[str, str] = FUNCTION_WORDS) -> DataFrame:
+def frequent_words(documents: DataFrame, per_language: int = FREQUENT_WORDS, min_documents: int = MIN_DOCUMENTS) -> dict[str, list[str]]:
+    """The words without capitals that most documents of each language use, for languages with enough documents.
+
+    A document counts once for a word, so a few odd ones don't bring in words of their own.
+    """
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().where(F.col("count") >= min_documents).collect()}
+    used = labelled.where(F.col("lang").isin(list(sizes))).select("lang", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<!\S)[\p{Ll}\p{Lo}]+(?!\S)"), 0))).alias("word"))
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    top = used.groupBy("lang", "word").count().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).collect()
+    return {lang: sorted(r.word for r in top if r.lang == lang) for lang in sorted(sizes)}
+
+
+def measures(documents: DataFrame, frequent: dict[str, list[str]]) -> DataFrame:
     """Counts and histograms of every whole text; a null text is an empty one."""
-    listed = sorted({w for line in function_words.values() for w in line.split()})
+    listed = sorted({w for words in frequent.values() for w in words})
     text = F.col("text")
     read = documents.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", words(text))
     # Most characters are small letters and spaces; the other classes are counted in what is left without them.
@@ -117,9 +128,9 @@ def _divergence(p: Column, q: Column) -> Column:
     return (part(p, q) + part(q, p)) / 2
 
 
-def references(measured: DataFrame, languages: list[str]) -> dict[str, tuple[list[float], dict[str, float]]]:
-    """Character-class shares of each language, and its function words' shares in all words; a few numbers per language."""
-    own = measured.where(F.col("lang").isin(languages))
+def references(measured: DataFrame, frequent: dict[str, list[str]]) -> dict[str, tuple[list[float], dict[str, float]]]:
+    """Character-class shares of each language, and its frequent words' shares in all words; a few numbers per language."""
+    own = measured.where(F.col("lang").isin(list(frequent)))
     size = 7
     sums = own.groupBy("lang").agg(*[F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(size)], F.sum("n_words").alias("n_words")).collect()
     counts = own.select("lang", F.explode("common").alias("word", "n")).groupBy("lang", "word").agg(F.sum("n").alias("n")).collect()
@@ -127,7 +138,7 @@ def references(measured: DataFrame, languages: list[str]) -> dict[str, tuple[lis
     for row in sums:
         classes = row[1 : size + 1]
         total = sum(classes) or 1.0
-        found[row.lang] = [v / total for v in classes], {r.word: r.n / row.n_words for r in sorted(counts) if r.lang == row.lang}
+        found[row.lang] = [v / total for v in classes], {r.word: r.n / row.n_words for r in sorted(counts) if r.lang == row.lang and r.word in frequent[row.lang]}
     return found
 
 
@@ -141,7 +152,7 @@ def judge(measured: DataFrame, known: dict[str, tuple[list[float], dict[str, flo
         bins = F.zip_with(shares, F.array(*map(F.lit, classes)), _divergence)
         class_distance = F.sqrt(F.greatest(F.aggregate(bins, F.lit(0.0), lambda a, d: a + d), F.lit(0.0)))
         expected = F.create_map(*[F.lit(x) for pair in word_shares.items() for x in pair]) if word_shares else F.create_map(F.lit(""), F.lit(0.0))
-        # Function words that the text lacks add half their share.
+        # Frequent words that the text lacks add half their share.
         listed = sum(word_shares.values())
         present = F.aggregate(
             F.map_entries("common"),
@@ -155,25 +166,27 @@ def judge(measured: DataFrame, known: dict[str, tuple[list[float], dict[str, flo
             ((chars < MIN_CHARS) | (class_distance <= MAX_CLASS_DISTANCE))
             & (present <= MAX_WORD_DIVERGENCE + WORD_CHANCE * listed / n_words)
         )
+    unknown = F.col("lang").isNotNull() & ~F.col("lang").isin(list(known))
     least = lambda columns: F.array_min(F.array(*columns)) if columns else F.lit(None).cast("double")
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.withColumn("other", other).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & (reduce(lambda a, b: a | b, alike) if alike else F.lit(True))).alias("kept"),
+        (~base_failed & reduce(lambda a, b: a | b, alike, unknown if alike else F.lit(True))).alias("kept"),
         least(by_class).alias("class_distance"),
         least(by_word).alias("word_distance"),
     )
 
 
-def quality_verdicts(documents: DataFrame, function_words: dict[str, str] = FUNCTION_WORDS) -> DataFrame:
+def quality_verdicts(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Counts, distances and the verdict (``kept``) for every document.
 
     Texts of fewer than 20 words, and those with over 30 % of their words in
-    repeated windows, fail without a look at the histograms. Where no document
-    carries the label of a reference language, only these rules decide.
-    Repeated rows are judged alike. The measures are written once to the
-    checkpoint folder, so the texts are read once.
+    repeated windows, fail without a look at the histograms. Only these rules
+    decide on documents of a language with fewer than ``min_documents``
+    labelled documents, and on all if no language has as many. Repeated rows
+    are judged alike. The measures are written once to the checkpoint folder.
     """
-    measured = measures(documents, function_words).checkpoint()
-    return judge(measured, references(measured, sorted(function_words)))
+    frequent = frequent_words(documents, min_documents=min_documents)
+    measured = measures(documents, frequent).checkpoint()
+    return judge(measured, references(measured, frequent))
