@@ -3,8 +3,8 @@ import random
 import pytest
 
 import corpus_pipeline
-from churnkit.llm.quality import FUNCTION_WORDS
 
+FUNCTION_WORDS = "the of and to in a is that it was for with as on be by this are from at".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
@@ -12,8 +12,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def prose():
     """Made-up prose: half function words, half invented ones."""
     rng = random.Random(5)
-    common = FUNCTION_WORDS["en"].split()
-    return [" ".join(rng.choice(common) if rng.random() < 0.5 else "".join(rng.choices("aeinrst", k=6)) for _ in range(200)) for _ in range(12)]
+    return [" ".join(rng.choice(FUNCTION_WORDS) if rng.random() < 0.5 else "".join(rng.choices("aeinrst", k=6)) for _ in range(200)) for _ in range(12)]
 
 
 def table(spark, rows):
