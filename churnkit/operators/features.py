@@ -54,7 +54,7 @@ def anchor_features(
         F.lit(None).cast("int").alias("_d"),
         *[F.col(c) for c in carry],
     )
-    # Days of accounts without an anchor are left out first; the optimizer moves this below the rollup of ``days``.
+    # Days of accounts without an anchor are left out first, where anchors are few even before the rollup of ``days``.
     d = days.join(anchors.select(key), key, "left_semi").select(
         F.col(key).alias("_k"),
         day_no(F.col("date")).alias("_t"),

@@ -62,7 +62,8 @@ def usage_known_at_request(requests: DataFrame, activity: DataFrame, days: int =
         F.lit(None).cast("long").alias("events"),
     )
     typed = typed_activity(activity.select("account_id", "date", *USAGE_COLUMNS, "loaded_at"), keep=["loaded_at"])
-    rows = typed.where(F.col("dt").isNotNull()).join(keyed.select("account_id").distinct(), "account_id", "left_semi")
+    # Only days that a request asks about; joined by account and day, so that a very active account is spread over its days.
+    rows = typed.where(F.col("dt").isNotNull()).join(questions.select("account_id", "dt").distinct(), ["account_id", "dt"], "left_semi")
     # Rows loaded at the same moment count as one; a row without a load time was not known to any request.
     facts = rows.groupBy("account_id", "dt", F.coalesce(loaded, F.lit((1 << 63) - 1)).alias("_loaded")).agg(F.sum(total_events()).alias("events"))
     day = Window.partitionBy("account_id", "dt")
