@@ -4,15 +4,15 @@ Lines are sets of words, and two lines match if their sets have a Jaccard
 similarity of at least ``threshold``. The exact set-similarity join orders each
 line's words by rarity over the corpus. Lines that match must share one of
 their first few, rarest words (prefix filter), be about as long (length
-filter), and have enough words left after the shared one (positional filter).
-Each line also carries two longs in which every word flips one bit: lines
+filter), and have enough words left from their first shared one on (positional
+filter). Each line also carries a long in which every word flips one bit: lines
 cannot differ in fewer words than in bits. Only pairs that pass are verified.
 
 Equal lines count once, however many documents hold them. Lines that share a
-rare word are few and are all compared. A frequent word that many lines begin
-with is first tried against its earliest line alone. What matches that line is
-settled, so variants of one line are not compared with each other; only the
-lines left over meet all others.
+rare word are few and are all compared. Of the lines that share a frequent word,
+each is first tried against the earliest one alone. What matches that
+line is settled, so variants of one line are not compared with each other; only
+the lines left over meet all others.
 """
 
 from __future__ import annotations
@@ -24,16 +24,20 @@ from churnkit.llm.expressions import WHITE_SPACE, let, words
 from churnkit.llm.shared import new_folder
 
 THRESHOLD = 0.8
-#: Places in the tables of word frequencies and of wanted lines. Their size is fixed: more data than places makes
-#: them less selective, never wrong.
+#: Places in the tables of frequent words and of wanted lines. Their size is fixed: more wanted lines than places make
+#: their table less selective, never wrong.
 SLOTS = 1 << 23
+#: A word is frequent if it makes up at least one part in so many of the corpus, and occurs at least ``FEW`` times.
+#: There are never more frequent words than that, whatever the size of the corpus, so they do not crowd the table.
+PARTS = 1 << 20
+FEW = 64
 #: Bits of a word's hash; the bits above them hold its frequency level.
 WORD_BITS = 58
-#: Words of this level and above, 64 occurrences or more, are frequent.
-FREQUENT = 6
+#: Frequent words have this level or a higher one.
+FREQUENT = 5
 #: Stands for a missing ``doc_id``.
 NO_ID = -(1 << 63)
-ENTRY = ("doc", "n", "size", "i", "odd", "even")
+ENTRY = ("doc", "n", "size", "i", "flipped")
 
 
 def _doc() -> Column:
@@ -75,9 +79,20 @@ def _holding(rows: DataFrame, id: Column, wanted: DataFrame) -> tuple[DataFrame,
 
 
 def _word_levels(documents: DataFrame) -> Column:
-    """For each slot of word hashes the logarithm of its words' occurrences in the corpus, at most 15."""
-    slots = documents.select(F.explode(F.split("text", WHITE_SPACE)).alias("w")).where("w <> ''").select(_slot(F.shiftrightunsigned(F.xxhash64("w"), 6)).alias("id"))
-    return _table(slots.groupBy("id").agg(F.count("*").alias("n")), F.least(F.floor(F.log2("n")), F.lit(15)), 4)
+    """For each slot of word hashes the level of its most frequent word.
+
+    Level 0 is for words that occur once, 15 for the most frequent ones, and
+    each level between them for words twice as frequent as the last.
+    """
+    words_found = documents.select(F.explode(F.split("text", WHITE_SPACE)).alias("w")).where("w <> ''")
+    counts = words_found.groupBy(F.shiftrightunsigned(F.xxhash64("w"), 6).alias("word")).agg(F.count("*").alias("n")).where("n > 1")
+    folder = new_folder(documents.sparkSession, "word-counts")
+    counts.write.parquet(folder)
+    counts = documents.sparkSession.read.parquet(folder)
+    least = counts.agg(F.greatest(F.sum("n") / PARTS, F.lit(FEW))).scalar()
+    level = F.floor(F.log2(F.col("n") / least)) + FREQUENT
+    slots = counts.select(_slot(F.col("word")).alias("id"), F.greatest(F.lit(1), F.least(level, F.lit(15))).alias("level"))
+    return _table(slots.groupBy("id").agg(F.max("level").alias("level")), F.col("level"), 4)
 
 
 def _tokens(line: Column, levels: Column) -> Column:
@@ -85,14 +100,14 @@ def _tokens(line: Column, levels: Column) -> Column:
 
     Words that occur once in the corpus come first and have level 0.
     """
-    hashes = F.array_distinct(F.transform(words(line), lambda w: F.shiftrightunsigned(F.xxhash64(w), 6)))
+    number = lambda w: F.shiftrightunsigned(F.xxhash64(w), 6)
+    hashes = F.array_distinct(F.array_remove(F.transform(F.split(line, WHITE_SPACE), number), number(F.lit(""))))
     return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(_look_up(levels, h, 4), WORD_BITS).bitwiseOR(h)))
 
 
-def _flipped(tokens: Column, half: int) -> Column:
-    """A long in which each word of one half of all words flips one bit."""
-    bit = lambda t: _shift("shiftleft", F.shiftright(t, 6).bitwiseAND(1).bitwiseXOR(F.lit(half).cast("long")), t.bitwiseAND(63))
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+def _flipped(tokens: Column) -> Column:
+    """A long in which each word flips one bit."""
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(_shift("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63))))
 
 
 def _entries(lines: DataFrame, levels: Column, threshold: float) -> DataFrame:
@@ -100,21 +115,24 @@ def _entries(lines: DataFrame, levels: Column, threshold: float) -> DataFrame:
     size = F.size("t")
     prefix = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
     tokens = lines.withColumn("levels", levels).select("doc", "n", _tokens(F.col("line"), F.col("levels")).alias("t"))
-    once = tokens.select("doc", "n", "t", size.alias("size"), _flipped(F.col("t"), 0).alias("odd"), _flipped(F.col("t"), 1).alias("even"))
+    once = tokens.select("doc", "n", "t", size.alias("size"), _flipped(F.col("t")).alias("flipped"))
     found = once.select("*", F.posexplode(F.slice("t", F.lit(1), prefix)).alias("i", "word"))
     return found.where(F.col("word") >= 1 << WORD_BITS).select("word", *ENTRY)  # a word that occurs once leads to no other line
 
 
-def _pairs(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
-    """Places of lines that share a word and pass all filters."""
+def _pairs(earlier: DataFrame, later: DataFrame, threshold: float, any_word: bool = False) -> DataFrame:
+    """Places of lines that share a word and pass all filters.
+
+    Lines that match pass at the first word they share, or else at
+    ``any_word`` that both can be found by.
+    """
     a, b = ({c: F.col(f"{side}.{c}") for c in ENTRY} for side in "ab")
     least = F.ceil((a["size"] + b["size"]) * (threshold / (1 + threshold)) - 1e-9)
-    differing = F.bit_count(a["odd"].bitwiseXOR(b["odd"])) + F.bit_count(a["even"].bitwiseXOR(b["even"]))
+    shared_before = F.least(a["i"], b["i"]) if any_word else F.lit(0)
     may_match = (
         ((a["doc"] < b["doc"]) | ((a["doc"] == b["doc"]) & (a["n"] < b["n"])))
-        & (F.least(a["size"], b["size"]) >= least)
-        & (F.least(a["i"], b["i"]) + F.least(a["size"] - a["i"], b["size"] - b["i"]) >= least)
-        & (differing <= a["size"] + b["size"] - 2 * least)
+        & (shared_before + F.least(a["size"] - a["i"], b["size"] - b["i"]) >= least)
+        & (F.bit_count(a["flipped"].bitwiseXOR(b["flipped"])) <= a["size"] + b["size"] - 2 * least)
     )
     joined = earlier.alias("a").join(later.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match)
     return joined.select(a["doc"].alias("doc_a"), a["n"].alias("n_a"), b["doc"].alias("doc"), b["n"].alias("n")).distinct()
@@ -126,10 +144,12 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
     pairs.write.parquet(folder)
     pairs = lines.sparkSession.read.parquet(folder)
     wanted = pairs.select(F.explode(F.array(F.xxhash64("doc_a", "n_a"), F.xxhash64("doc", "n"))).alias("id"))
-    sets = _holding(lines, F.xxhash64("doc", "n"), wanted)[0].select("doc", "n", F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w))).alias("set"))
-    both = pairs.join(sets.select(F.col("doc").alias("doc_a"), F.col("n").alias("n_a"), F.col("set").alias("set_a")), ["doc_a", "n_a"]).join(sets, ["doc", "n"])
-    shared = F.size(F.array_intersect("set_a", "set"))
-    return both.where(shared >= threshold * (F.size("set_a") + F.size("set") - shared) - 1e-9).select("doc", "n").distinct()
+    found = _holding(lines, F.xxhash64("doc", "n"), wanted)[0].select("doc", "n", "line")
+    both = pairs.join(found.select(F.col("doc").alias("doc_a"), F.col("n").alias("n_a"), F.col("line").alias("line_a")), ["doc_a", "n_a"]).join(found, ["doc", "n"])
+    sets = F.struct(*[F.array_distinct(words(F.col(c))).alias(c) for c in ("line_a", "line")])
+    sizes = let(sets, lambda s: F.struct(F.size(F.array_intersect(s["line_a"], s["line"])).alias("shared"), (F.size(s["line_a"]) + F.size(s["line"])).alias("all")))
+    alike = let(sizes, lambda n: n["shared"] >= threshold * (n["all"] - n["shared"]) - 1e-9)
+    return both.where(alike).select("doc", "n").distinct()
 
 
 def _near_matches(documents: DataFrame, lines: DataFrame, copies: DataFrame, threshold: float) -> DataFrame:
@@ -142,9 +162,10 @@ def _near_matches(documents: DataFrame, lines: DataFrame, copies: DataFrame, thr
     entries = lines.sparkSession.read.schema(entries.schema.add("frequent", "boolean")).parquet(folder)
     rare, frequent = (entries.where(F.col("frequent") == x).drop("frequent") for x in (False, True))
     earliest = frequent.groupBy("word").agg(F.min(F.struct(*ENTRY)).alias("first")).select("word", "first.*")
-    settled = _verified(_pairs(rare, rare, threshold).unionByName(_pairs(earliest, frequent, threshold)), lines, threshold).checkpoint()
+    settled = _verified(_pairs(rare, rare, threshold).unionByName(_pairs(earliest, frequent, threshold, any_word=True)), lines, threshold).checkpoint()
     # Lines left over meet every earlier line that begins with the word.
-    left = frequent.join(settled, ["doc", "n"], "left_anti").select("word", *ENTRY)
+    perhaps, others = _holding(frequent, F.xxhash64("doc", "n"), settled.select(F.xxhash64("doc", "n").alias("id")))
+    left = others.unionByName(perhaps.join(settled, ["doc", "n"], "left_anti")).select("word", *ENTRY)
     return settled.unionByName(_verified(_pairs(frequent, left, threshold), lines, threshold))
 
 
@@ -165,10 +186,13 @@ def remove_repeated_lines(documents: DataFrame, threshold: float = THRESHOLD) ->
     copies = places.groupBy("id").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("copies")).where("copies > 1").select("id", "first")
     repeats = places.join(copies, "id").where(F.struct("doc", "n") > F.col("first")).select("doc", "n")
     gone = repeats.unionByName(_near_matches(documents, lines, copies, threshold))
-    removed = gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("n").alias("_gone"))
+    removed = gone.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("n").alias("_gone")).checkpoint()
     split = F.split(F.col("text"), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(let(split, lambda s: F.array_join(F.transform(kept, lambda i: F.get(s, i)), "\n")))
     others = [c for c in documents.columns if c != "n_removed_lines"]
-    joined = documents.join(removed, _doc() == F.col("_doc"), "left")
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in others], F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed_lines"))
+    # Only documents that may lose lines are moved.
+    shorter, whole = _holding(documents, F.xxhash64(_doc()), removed.select(F.xxhash64("_doc").alias("id")))
+    joined = shorter.join(removed, _doc() == F.col("_doc"), "left")
+    cut = joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in others], F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed_lines"))
+    return cut.unionByName(whole.select(*others, F.lit(0).alias("n_removed_lines")))
