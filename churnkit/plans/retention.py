@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.operators import history, retention
+from churnkit.operators import history, movements, retention
 from churnkit.operators.features import latest_activity_date
 from churnkit.operators.normalize import current_accounts
 from churnkit.operators.normalize import latest_account_row as _latest_account_row
-from churnkit.sources.tables import ACCOUNTS, ACTIVITY, REQUESTS, read_table
+from churnkit.sources.tables import ACCOUNTS, ACTIVITY, REQUESTS, STOP_WORDS, read_table
 
 
 def request_activity_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +37,13 @@ def related_requests_before_churn(spark: SparkSession, data_dir: str) -> DataFra
     """Per request, how many accounts of the same group had asked to cancel before: whether cancellations spread."""
     accounts = _latest_account_row(read_table(spark, data_dir, ACCOUNTS))
     return retention.related_requests_before_churn(read_table(spark, data_dir, REQUESTS), accounts)
+
+
+def monthly_account_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the active accounts of each month come from, and how many were lost."""
+    return movements.monthly_account_movements(read_table(spark, data_dir, REQUESTS), read_table(spark, data_dir, ACTIVITY))
+
+
+def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New complaints: words whose share of cancellation requests rises from month to month."""
+    return movements.emerging_terms(read_table(spark, data_dir, REQUESTS), read_table(spark, data_dir, STOP_WORDS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from churnkit.plans.sql_parts import daily_usage_ctes, latest_account_cte, parse_date, usage_breadth, usage_total
+from churnkit.plans.sql_parts import daily_usage_ctes, latest_account_cte, month, parse_date, usage_breadth, usage_total
 
 _REQUESTS = f"req AS (SELECT DISTINCT request_id, account_id, {parse_date('churn_date')} AS churn_dt, loaded_at FROM cancel_requests)"
 _LATEST_DAY = f"last_day AS (SELECT max({parse_date('date')}) AS m FROM product_activity)"
@@ -93,6 +93,29 @@ FROM snapshots s JOIN daily d ON d.date < s.snapshot
 WHERE NOT EXISTS (SELECT 1 FROM req r WHERE r.account_id = d.account_id AND (r.churn_dt IS NULL OR r.churn_dt < s.snapshot))
 GROUP BY 1, 2"""
 
+MONTHLY_ACCOUNT_MOVEMENTS_SQL = f"""WITH days AS (
+  SELECT DISTINCT account_id, {parse_date('date')} AS dt FROM product_activity WHERE account_id IS NOT NULL AND {parse_date('date')} IS NOT NULL
+),
+act AS (SELECT DISTINCT account_id, {month('dt')} AS month FROM days),
+months AS (
+  SELECT CAST(unnest(generate_series(CAST({month('min(dt)')} AS TIMESTAMP), CAST(max(dt) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month, max(dt) AS latest FROM days
+),
+first_seen AS (SELECT account_id, min(month) AS first_month FROM act GROUP BY 1),
+req AS (SELECT account_id, min({parse_date('churn_date')}) AS asked FROM cancel_requests GROUP BY 1),
+came AS (
+  SELECT a.month, count(*) AS active, count(*) FILTER (a.month = f.first_month) AS new, count(p.month) AS continued
+  FROM act a JOIN first_seen f USING (account_id) LEFT JOIN act p ON p.account_id = a.account_id AND p.month = a.month - INTERVAL 1 MONTH
+  GROUP BY 1
+),
+went AS (
+  SELECT CAST(p.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS lost, count(*) FILTER (r.asked < p.month + INTERVAL 2 MONTH) AS lost_requested
+  FROM act p LEFT JOIN act a ON a.account_id = p.account_id AND a.month = p.month + INTERVAL 1 MONTH LEFT JOIN req r ON r.account_id = p.account_id
+  WHERE a.month IS NULL GROUP BY 1
+)
+SELECT m.month, coalesce(active, 0) AS active, coalesce(new, 0) AS new, coalesce(continued, 0) AS continued,
+  coalesce(active - new - continued, 0) AS returned, coalesce(lost, 0) AS lost, coalesce(lost_requested, 0) AS lost_requested
+FROM months m LEFT JOIN came USING (month) LEFT JOIN went USING (month) WHERE last_day(m.month) <= m.latest"""
+
 RETENTION_SQL = {
     "request_activity_join": REQUEST_ACTIVITY_JOIN_SQL,
     "usage_known_at_request": USAGE_KNOWN_AT_REQUEST_SQL,
@@ -100,4 +123,5 @@ RETENTION_SQL = {
     "survival_by_segment": SURVIVAL_BY_SEGMENT_SQL,
     "related_requests_before_churn": RELATED_REQUESTS_BEFORE_CHURN_SQL,
     "churn_training_panel_job": CHURN_TRAINING_PANEL_JOB_SQL,
+    "monthly_account_movements": MONTHLY_ACCOUNT_MOVEMENTS_SQL,
 }
