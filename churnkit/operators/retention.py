@@ -9,7 +9,7 @@ from churnkit.functions.dates import parse_date
 from churnkit.operators.normalize import churn_date_column
 
 
-def _request_dates(requests: DataFrame) -> DataFrame:
+def request_dates(requests: DataFrame) -> DataFrame:
     """``account_id`` and the parsed date ``dt`` of every request that names an account."""
     found = requests.select(F.col("account_id").cast("string").alias("account_id"), parse_date(churn_date_column(requests)).alias("dt"))
     return found.where(F.col("account_id").isNotNull())
@@ -25,7 +25,7 @@ def silence_outcomes(requests: DataFrame, activity: DataFrame, latest_dt: Column
     """
     active = activity.select(F.col("account_id").cast("string").alias("account_id"), parse_date("date").alias("dt"))
     active = active.where(F.col("account_id").isNotNull() & F.col("dt").isNotNull()).distinct()
-    asked = _request_dates(requests).where(F.col("dt").isNotNull()).distinct()
+    asked = request_dates(requests).where(F.col("dt").isNotNull()).distinct()
     day = F.unix_date("dt")
     none = F.lit(None).cast("int")
     both = active.select("account_id", (-day).alias("_back"), day.alias("_active"), none.alias("_asked"))
@@ -41,16 +41,14 @@ def silence_outcomes(requests: DataFrame, activity: DataFrame, latest_dt: Column
     )
 
 
-def survival_by_segment(requests: DataFrame, accounts: DataFrame, latest_dt: Column) -> DataFrame:
-    """The share of accounts that have not asked to cancel, by days since their start, per segment.
+def _tenures(requests: DataFrame, accounts: DataFrame, latest_dt: Column) -> DataFrame:
+    """Per segment and tenure in days, the accounts followed that long (``followed``) and those of them that left then (``churned``).
 
-    This is the Kaplan-Meier estimate: an account that still stays counts as
-    being at risk up to the end of the record and never as leaving. ``accounts``
-    has one row per account with ``segment`` and ``created_date``. Accounts that
-    start after the end, have an undated request, or asked to cancel before
-    they started are left out.
+    ``accounts`` has one row per account with ``segment`` and ``created_date``.
+    Accounts that start after the end, have an undated request, or asked to
+    cancel before they started are left out.
     """
-    asked = _request_dates(requests).groupBy("account_id").agg(F.min("dt").alias("_first"), F.count_if(F.col("dt").isNull()).alias("_undated"))
+    asked = request_dates(requests).groupBy("account_id").agg(F.min("dt").alias("_first"), F.count_if(F.col("dt").isNull()).alias("_undated"))
     known = accounts.where(F.col("account_id").isNotNull() & F.col("created_date").isNotNull())
     rows = known.join(asked, "account_id", "left").withColumn("_end", latest_dt)
     rows = rows.where(
@@ -60,15 +58,44 @@ def survival_by_segment(requests: DataFrame, accounts: DataFrame, latest_dt: Col
     )
     left = F.coalesce(F.col("_first") <= F.col("_end"), F.lit(False))
     tenure = F.datediff(F.when(left, F.col("_first")).otherwise(F.col("_end")), "created_date")
-    # From here on there is one row per segment and tenure.
-    counts = rows.groupBy("segment", tenure.alias("tenure_days")).agg(F.count("*").alias("_n"), F.count_if(left).alias("churned"))
+    return rows.groupBy("segment", tenure.alias("tenure_days")).agg(F.count("*").alias("followed"), F.count_if(left).alias("churned"))
+
+
+def _survival(tenures: DataFrame) -> DataFrame:
     longest_first = Window.partitionBy("segment").orderBy(F.desc("tenure_days"))
-    at_risk = counts.withColumn("at_risk", F.sum("_n").over(longest_first)).where("churned > 0")
+    at_risk = tenures.withColumn("at_risk", F.sum("followed").over(longest_first)).where("churned > 0")
     so_far = Window.partitionBy("segment").orderBy("tenure_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     survival = F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far)
     return at_risk.select("segment", "tenure_days", "at_risk", "churned", survival.alias("survival"))
 
 
+def survival_by_segment(requests: DataFrame, accounts: DataFrame, latest_dt: Column) -> DataFrame:
+    """The share of accounts that have not asked to cancel, by days since their start, per segment.
+
+    This is the Kaplan-Meier estimate: an account that still stays counts as
+    being at risk up to the end of the record and never as leaving.
+    """
+    return _survival(_tenures(requests, accounts, latest_dt))
+
+
+def cancellation_outlook(requests: DataFrame, accounts: DataFrame, latest_dt: Column, horizons: tuple[int, ...] = (30, 90, 180)) -> DataFrame:
+    """Per segment, how many of the current accounts are expected to ask to cancel within each number of days.
+
+    An account's chance follows from its age and the survival of its segment,
+    which stays level after the last account that left.
+    """
+    tenures = _tenures(requests, accounts, latest_dt)
+    staying = tenures.select("segment", F.col("tenure_days").alias("age"), (F.col("followed") - F.col("churned")).alias("staying")).where("staying > 0")
+    ahead = staying.select("*", F.explode(F.array(*[F.lit(n) for n in (0, *horizons)])).alias("ahead")).withColumn("at", F.col("age") + F.col("ahead"))
+    known = _survival(tenures).select("segment", F.col("tenure_days").alias("at"), "survival")
+    up_to = Window.partitionBy("segment").orderBy("at")
+    reached = F.coalesce(F.min("survival").over(up_to), F.lit(1.0)).alias("s")
+    read = ahead.unionByName(known, allowMissingColumns=True).select("segment", "age", "staying", "ahead", reached).where("age IS NOT NULL")
+    by_age = read.groupBy("segment", "age", "staying").agg(*[F.max(F.when(F.col("ahead") == n, F.col("s"))).alias(f"s{n}") for n in (0, *horizons)])
+    expected = [F.sum(F.col("staying") * (1 - F.col(f"s{n}") / F.col("s0"))).alias(f"expected_{n}d") for n in horizons]
+    return by_age.groupBy("segment").agg(F.sum("staying").alias("current_accounts"), *expected)
+
+
 def related_requests_before_churn(requests: DataFrame, accounts: DataFrame, days: int = 30) -> DataFrame:
     """Per dated request, how many related accounts exist and had asked to cancel in the ``days`` before, or ever before.
 

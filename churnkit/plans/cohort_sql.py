@@ -6,7 +6,9 @@ account's earlier days, then filtered aggregates per request row.
 
 from __future__ import annotations
 
+from churnkit.functions.usage import PRODUCTS
 from churnkit.plans.sql_parts import daily_usage_ctes, latest_account_cte, parse_date
+from churnkit.plans.text_sql import NOTE_SENTIMENT_SQL
 
 WINDOWS = (7, 30, 60)
 FEATURES = [f"{k}_{n}d" for n in WINDOWS for k in ("events", "active_days", "breadth_max")] + ["days_since_last_use"]
@@ -154,6 +156,64 @@ SELECT account_id, churn_dt, events_30d, events_60d - events_30d AS events_prior
        events_30d < events_60d - events_30d AS declined
 FROM churned"""
 
+_NAMES = ", ".join(f"'{p}'" for p in PRODUCTS)
+_TOTALS = ", ".join(f"{p}_usage" for p in PRODUCTS)
+CHURN_BY_PRODUCT_SET_SQL = f"""{_COHORT_CTES},
+anchored AS (SELECT row_number() OVER () AS id, account_id, churned, churn_dt + 1 - churned AS anchor FROM labeled),
+totals AS (SELECT account_id, date, unnest([{_NAMES}]) AS product, unnest([{_TOTALS}]) AS total FROM daily),
+used AS (
+  SELECT DISTINCT r.id, r.churned, t.product FROM anchored r JOIN totals t
+  ON t.account_id = r.account_id AND t.date BETWEEN r.anchor - 30 AND r.anchor - 1 WHERE t.total > 0
+),
+sets AS (
+  SELECT id, churned, product AS products FROM used
+  UNION ALL SELECT a.id, a.churned, a.product || '+' || b.product FROM used a JOIN used b ON a.id = b.id AND a.product < b.product
+  UNION ALL SELECT a.id, a.churned, a.product || '+' || b.product || '+' || c.product
+  FROM used a JOIN used b ON a.id = b.id AND a.product < b.product JOIN used c ON b.id = c.id AND b.product < c.product
+)
+SELECT products, count(*) AS n, CAST(sum(churned) AS BIGINT) AS churned, avg(churned) AS churn_rate,
+  avg(churned) / nullif((SELECT avg(churned) FROM labeled), 0) AS lift
+FROM sets GROUP BY 1"""
+
+USAGE_AGAINST_PEERS_SQL = f"""{_COHORT_CTES},
+asked AS (
+  SELECT DISTINCT c.account_id, c.churn_dt, l.segment, c.events_30d, c.active_days_30d
+  FROM churned c JOIN latest l ON l.account_id = c.account_id WHERE c.churn_dt IS NOT NULL
+),
+firsts AS (SELECT account_id, min(churn_dt) AS first_dt, bool_or(churn_dt IS NULL) AS undated FROM req GROUP BY 1),
+peers AS (
+  SELECT a.segment, a.churn_dt, l.account_id FROM (SELECT DISTINCT segment, churn_dt FROM asked) a
+  JOIN latest l ON l.segment IS NOT DISTINCT FROM a.segment AND l.created_date <= a.churn_dt - 30
+  LEFT JOIN firsts f ON f.account_id = l.account_id WHERE f.account_id IS NULL OR (NOT f.undated AND f.first_dt > a.churn_dt)
+),
+usage AS (
+  SELECT p.segment, p.churn_dt, count(DISTINCT p.account_id) AS peers, coalesce(sum(d.events_all), 0) AS events, count(d.date) AS days
+  FROM peers p LEFT JOIN daily d ON d.account_id = p.account_id AND d.date BETWEEN p.churn_dt - 30 AND p.churn_dt - 1 GROUP BY 1, 2
+)
+SELECT a.account_id, a.churn_dt, a.segment, coalesce(u.peers, 0) AS peers, a.events_30d, a.active_days_30d,
+  CAST(u.events AS DOUBLE) / u.peers AS peer_events_30d, CAST(u.days AS DOUBLE) / u.peers AS peer_active_days_30d
+FROM asked a LEFT JOIN usage u ON u.segment IS NOT DISTINCT FROM a.segment AND u.churn_dt = a.churn_dt"""
+
+RETENTION_WATCHLIST_JOB_SQL = f"""{_COHORT_CTES},
+tagged AS (
+  SELECT *, CASE WHEN breadth_max_30d BETWEEN 0 AND 3 THEN CAST(breadth_max_30d AS VARCHAR) WHEN breadth_max_30d BETWEEN 4 AND 10 THEN '4+' END AS bucket,
+    CASE WHEN days_since_last_use >= 14 THEN 1 ELSE 0 END AS idle
+  FROM with_attrs
+)
+SELECT t.account_id, t.segment, t.events_30d, t.active_days_30d, t.breadth_max_30d, t.days_since_last_use, t.bucket AS breadth_30d_bucket,
+  t.idle AS no_use_14d, (SELECT count(*) FROM tagged p WHERE p.bucket = t.bucket AND p.idle = t.idle) AS peers,
+  (SELECT avg(churned) FROM tagged p WHERE p.bucket = t.bucket AND p.idle = t.idle) AS peer_churn_rate
+FROM tagged t WHERE t.churned = 0"""
+
+REQUEST_DOSSIER_JOB_SQL = f"""WITH notes AS ({NOTE_SENTIMENT_SQL}),
+usage AS ({_COHORT_CTES} SELECT request_id, churn_dt, events_30d, active_days_30d, breadth_max_30d, CAST(churn_dt - last_active_dt AS INTEGER) AS idle_days FROM cf),
+{latest_account_cte().strip()}
+SELECT DISTINCT r.request_id, r.account_id, u.churn_dt, coalesce(r.churn_primary_reason, r.churn_secondary_reason) AS reason,
+  l.segment, l.market, l.onboarding_type, CAST(u.churn_dt - l.created_date AS INTEGER) AS tenure_days,
+  u.events_30d, u.active_days_30d, u.breadth_max_30d, u.idle_days AS days_since_last_use, n.sentiment, n.sentiment_label,
+  {parse_date('r.saved_date')} IS NOT NULL AS saved, {parse_date('r.winback_date')} IS NOT NULL AS won_back
+FROM cancel_requests r JOIN notes n USING (request_id) JOIN usage u USING (request_id) LEFT JOIN latest l ON l.account_id = r.account_id"""
+
 COHORT_SQL = {
     "daily_usage": DAILY_USAGE_SQL,
     "churned_features": CHURNED_FEATURES_SQL,
@@ -172,4 +232,8 @@ COHORT_SQL = {
     "churn_cohort_job": MODELING_DATASET_SQL,
     "lookback_activity_window": lookback_sql(90),
     "usage_trend_before_churn": USAGE_TREND_BEFORE_CHURN_SQL,
+    "churn_by_product_set": CHURN_BY_PRODUCT_SET_SQL,
+    "usage_against_peers": USAGE_AGAINST_PEERS_SQL,
+    "retention_watchlist_job": RETENTION_WATCHLIST_JOB_SQL,
+    "request_dossier_job": REQUEST_DOSSIER_JOB_SQL,
 }

@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnkit.functions.dates import parse_date
 from churnkit.operators import cohort as cohort_ops
-from churnkit.operators import features, reports, sentiment, snapshots, text
+from churnkit.operators import backtest, comparison, features, reports, sentiment, snapshots, text
 from churnkit.operators.exports import daily_usage_of_exports
+from churnkit.operators.joins import left_join_known
 from churnkit.operators.normalize import current_accounts, daily_usage
 from churnkit.operators.profile import request_problems
 from churnkit.plans.incremental import state_dir
@@ -160,3 +163,48 @@ def evolving_activity_job(spark: SparkSession, exports: list[DataFrame], out_dir
     """Activity exports with usage columns of their own rolled up into one daily table, written with every column found."""
     daily = _materialize(spark, daily_usage_of_exports(exports), f"{out_dir.rstrip('/')}/daily_usage")
     return daily.select("account_id", "date", "events_all", "categories_used")
+
+
+def churn_backtest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score every live account on past snapshots with a model of what was known by then, and write how well the scores ranked."""
+    out = _out(spark, out_dir, "backtest", data_dir)
+    panel = churn_training_panel_job(spark, data_dir, f"{out}/panel")
+    scores = _materialize(spark, backtest.backtest_scores(panel), f"{out}/scores")
+    write_table(backtest.ranking_quality(scores), f"{out}/ranking_quality")
+    return scores
+
+
+def retention_watchlist_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every retained account with its latest usage and how often accounts that used the product alike asked to cancel."""
+    requests = require_request_columns(read_table(spark, data_dir, REQUESTS))
+    activity = require_activity_columns(read_table(spark, data_dir, ACTIVITY), with_usage=True)
+    out = _out(spark, out_dir, "watchlist", data_dir)
+    daily = _materialize(spark, daily_usage(activity), f"{out}/_daily_usage")
+    retained = features.retained_features(requests, daily, features.latest_activity_date(activity))
+    cohort = _materialize(spark, cohort_ops.labeled_cohort(features.churned_features(requests, daily), retained), f"{out}/_cohort")
+    accounts = current_accounts(read_table(spark, data_dir, ACCOUNTS))
+    return _materialize(spark, comparison.retention_watchlist(cohort.where("churned = 0"), cohort, accounts), f"{out}/watchlist")
+
+
+def request_dossier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One wide row per request: who asked to cancel, how they used the product, what they wrote and how it ended."""
+    requests = require_request_columns(read_table(spark, data_dir, REQUESTS)).dropDuplicates(["request_id"])
+    activity = require_activity_columns(read_table(spark, data_dir, ACTIVITY), with_usage=True)
+    out = _out(spark, out_dir, "dossier", data_dir)
+    scored = sentiment.with_sentiment(text.cleaned_requests(requests, read_table(spark, data_dir, STOP_WORDS)), read_table(spark, data_dir, LEXICON))
+    known = {
+        "reason": F.coalesce("churn_primary_reason", "churn_secondary_reason"),
+        "saved": parse_date("saved_date").isNotNull(),
+        "won_back": parse_date("winback_date").isNotNull(),
+    }
+    date = features.churn_date_column(requests)
+    told = [*known, "sentiment", "sentiment_label"]
+    asked = _materialize(spark, scored.withColumns(known).select("request_id", "account_id", date, *told), f"{out}/_requests")
+    usage = features.request_features(asked, daily_usage(activity), (30,), keep=["request_id", *told])
+    accounts = current_accounts(read_table(spark, data_dir, ACCOUNTS)).withColumnRenamed("account_id", "_account")
+    rows = left_join_known(usage, accounts, "account_id", "_account").withColumn("tenure_days", F.datediff("churn_dt", "created_date"))
+    dossier = rows.select(
+        "request_id", "account_id", "churn_dt", "reason", "segment", "market", "onboarding_type", "tenure_days", "events_30d", "active_days_30d",
+        "breadth_max_30d", "days_since_last_use", "sentiment", "sentiment_label", "saved", "won_back",
+    )
+    return _materialize(spark, dossier, f"{out}/dossier")

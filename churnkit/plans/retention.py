@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.operators import history, movements, retention
+from churnkit.operators import comparison, history, movements, retention
 from churnkit.operators.features import latest_activity_date
-from churnkit.operators.normalize import current_accounts
+from churnkit.operators.normalize import current_accounts, daily_usage
 from churnkit.operators.normalize import latest_account_row as _latest_account_row
 from churnkit.sources.tables import ACCOUNTS, ACTIVITY, REQUESTS, STOP_WORDS, read_table
 
@@ -47,3 +47,21 @@ def monthly_account_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def emerging_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """New complaints: words whose share of cancellation requests rises from month to month."""
     return movements.emerging_terms(read_table(spark, data_dir, REQUESTS), read_table(spark, data_dir, STOP_WORDS))
+
+
+def cancellation_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of today's accounts are expected to ask to cancel within 30, 90 and 180 days, per segment."""
+    accounts = current_accounts(read_table(spark, data_dir, ACCOUNTS))
+    return retention.cancellation_outlook(read_table(spark, data_dir, REQUESTS), accounts, latest_activity_date(read_table(spark, data_dir, ACTIVITY)))
+
+
+def churn_by_product_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products keep customers together: churn rate by every single product, pair and triple in use."""
+    activity = read_table(spark, data_dir, ACTIVITY)
+    return comparison.churn_by_product_set(read_table(spark, data_dir, REQUESTS), daily_usage(activity), latest_activity_date(activity))
+
+
+def usage_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage before each cancellation against accounts of the same segment that stayed through the same days."""
+    accounts = current_accounts(read_table(spark, data_dir, ACCOUNTS))
+    return comparison.usage_against_peers(read_table(spark, data_dir, REQUESTS), accounts, daily_usage(read_table(spark, data_dir, ACTIVITY)))

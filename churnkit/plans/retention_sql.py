@@ -44,7 +44,7 @@ SELECT CAST(days // 7 AS INTEGER) AS weeks_silent, count(*) AS silences, count(*
   count(*) FILTER (WHERE outcome = 'returned') AS returned, count(*) FILTER (WHERE outcome = 'still_open') AS still_open
 FROM silences WHERE days >= 14 GROUP BY 1"""
 
-SURVIVAL_BY_SEGMENT_SQL = f"""WITH {_REQUESTS}, {_LATEST_DAY}, {latest_account_cte().strip()},
+_SURVIVAL = f"""WITH {_REQUESTS}, {_LATEST_DAY}, {latest_account_cte().strip()},
 asked AS (SELECT account_id, min(churn_dt) AS first_dt, bool_or(churn_dt IS NULL) AS undated FROM req GROUP BY 1),
 followed AS (
   SELECT l.segment, coalesce(a.first_dt <= m, false) AS leaves,
@@ -57,8 +57,20 @@ risks AS (
   SELECT p.segment, CAST(p.tenure_days AS INTEGER) AS tenure_days,
     (SELECT count(*) FROM followed f WHERE f.segment IS NOT DISTINCT FROM p.segment AND f.tenure_days >= p.tenure_days) AS at_risk, p.churned
   FROM points p
-)
-SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY segment ORDER BY tenure_days) AS survival FROM risks"""
+),
+survival AS (SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY segment ORDER BY tenure_days) AS survival FROM risks)"""
+SURVIVAL_BY_SEGMENT_SQL = f"{_SURVIVAL} SELECT * FROM survival"
+
+
+def _survival_at(day: str) -> str:
+    return f"coalesce((SELECT min(s.survival) FROM survival s WHERE s.segment IS NOT DISTINCT FROM f.segment AND s.tenure_days <= {day}), 1)"
+
+
+CANCELLATION_OUTLOOK_SQL = f"""{_SURVIVAL},
+ages AS (SELECT segment, tenure_days, count(*) AS n FROM followed WHERE NOT leaves GROUP BY 1, 2)
+SELECT segment, CAST(sum(n) AS BIGINT) AS current_accounts,
+  {', '.join(f"sum(n * (1 - {_survival_at(f'f.tenure_days + {d}')} / {_survival_at('f.tenure_days')})) AS expected_{d}d" for d in (30, 90, 180))}
+FROM ages f GROUP BY 1"""
 
 RELATED_REQUESTS_BEFORE_CHURN_SQL = f"""WITH {_REQUESTS}, {latest_account_cte().strip()},
 asked AS (
@@ -121,6 +133,7 @@ RETENTION_SQL = {
     "usage_known_at_request": USAGE_KNOWN_AT_REQUEST_SQL,
     "silence_outcomes": SILENCE_OUTCOMES_SQL,
     "survival_by_segment": SURVIVAL_BY_SEGMENT_SQL,
+    "cancellation_outlook": CANCELLATION_OUTLOOK_SQL,
     "related_requests_before_churn": RELATED_REQUESTS_BEFORE_CHURN_SQL,
     "churn_training_panel_job": CHURN_TRAINING_PANEL_JOB_SQL,
     "monthly_account_movements": MONTHLY_ACCOUNT_MOVEMENTS_SQL,
