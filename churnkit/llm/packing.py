@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnkit.llm.shared import new_folder
 from churnkit.llm.tree_bpe import encode_text
 from churnkit.llm.vocab import byte_encoding
 
@@ -162,33 +163,53 @@ def pack(items: DataFrame, capacity: int, keys: list[str], length: str = "length
     )
 
 
-def token_pieces(documents: DataFrame, path: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, path: str, end_id: int, capacity: int, keep_ids: bool = False) -> DataFrame:
     """Every document's tokens and its end id, cut into pieces of at most ``capacity`` tokens.
 
     Only longer documents are cut; then the first piece takes what does not
     fill a whole one. A null text is an empty one: its only token is the end
     id. ``ids_crc32`` is the checksum of the piece's ids as little-endian
-    unsigned 32-bit integers, by which a reader can verify them.
+    unsigned 32-bit integers, by which a reader can verify them. With
+    ``keep_ids`` the ids themselves are there as well.
     """
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_encoding(path)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
+            tokens: list[np.ndarray] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = np.append(encode_text(encoding, text.as_py()), np.uint32(end_id)).astype("<u4")
+                if keep_ids:
+                    tokens.append(ids)
                 starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b].tobytes())))
             columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int32() if i == 1 else pa.int64()) for i, c in enumerate(columns)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
-
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+            arrays = [pa.array(c, pa.int32() if i == 1 else pa.int64()) for i, c in enumerate(columns)]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            if keep_ids:
+                ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+                values = np.concatenate(tokens) if tokens else np.zeros(0)
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32))))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if keep_ids else "")
     return documents.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def pack_documents(documents: DataFrame, path: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """Tokenize once, keep the pieces' lengths in the checkpoint folder, and pack them."""
-    return pack(token_pieces(documents, path, end_id, capacity).checkpoint(), capacity, ["doc_id", "piece"])
+def pack_documents(documents: DataFrame, path: str, end_id: int = 2, capacity: int = 1024, keep_ids: bool = False) -> DataFrame:
+    """Tokenize once, keep the pieces in the checkpoint folder, and pack them by their lengths.
+
+    With ``keep_ids`` every piece comes with its token ids (``ids``), which
+    are ready for training; they join the packed pieces at the end.
+    """
+    keys = ["doc_id", "piece"]
+    pieces = token_pieces(documents, path, end_id, capacity, keep_ids)
+    if not keep_ids:
+        return pack(pieces.checkpoint(), capacity, keys)
+    folder = new_folder(documents.sparkSession, "token-pieces")
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    pieces = documents.sparkSession.read.parquet(folder)
+    return pack(pieces.drop("ids"), capacity, keys).join(pieces.select("_row", "ids"), "_row").drop("_row")

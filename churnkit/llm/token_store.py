@@ -61,7 +61,8 @@ def compress(ids: np.ndarray, least: int = LEAST_COUNT) -> tuple[int, np.ndarray
     """(base, rules, symbols, expansions) of a sequence of ids.
 
     The most frequent pairs go first: the count that makes a pair a rule falls
-    to a quarter whenever no pair reaches it, down to ``least``.
+    to a quarter after every round, down to ``least``, where rounds go on until
+    no pair reaches it.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols = ids.astype(np.int64)
@@ -175,7 +176,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     in_part = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(in_part), F.lit(0)).alias("shards_before")).join(parts, "part")
     starts = starts.select("part", "shard", (F.col("parts_before") + F.col("shards_before")).alias("before"))
-    return shards.join(F.broadcast(starts), ["part", "shard"]).mapInArrow(decode, "doc_id long, start long, ids binary")
+    return shards.join(starts, ["part", "shard"]).mapInArrow(decode, "doc_id long, start long, ids binary")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:

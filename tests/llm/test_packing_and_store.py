@@ -85,6 +85,18 @@ def test_packed_documents_hold_the_library_ids(spark, docs):
     assert pack_documents(docs.limit(0), path).collect() == []
 
 
+def test_pieces_carry_their_ids(spark, docs):
+    # Copies of a row and rows without an id keep ids of their own.
+    rows = docs.unionByName(docs.where("doc_id > 40")).selectExpr("IF(doc_id = 60, NULL, doc_id) AS doc_id", "text")
+    packed = pack_documents(rows, vocabulary_path("byte_bpe_50k.json"), capacity=256, keep_ids=True).collect()
+    check_packing(packed, 256)
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, dtype="<u4").tobytes()) == r.ids_crc32 for r in packed)
+    without = pack_documents(rows, vocabulary_path("byte_bpe_50k.json"), capacity=256).collect()
+    place = lambda r: (r.doc_id or -1, r.piece, r.start, r.length, r.ids_crc32)
+    assert sorted(map(place, packed)) == sorted(map(place, without))
+    assert pack_documents(rows.limit(0), vocabulary_path("byte_bpe_50k.json"), keep_ids=True).collect() == []
+
+
 @pytest.mark.parametrize("kind", ["random", "same", "periodic", "short", "empty"])
 def test_grammar_round_trip_and_random_access(kind):
     rng = np.random.default_rng(4)
