@@ -39,3 +39,12 @@ def test_one_row_stays_of_each_group_of_near_duplicates(spark, prose):
     rows = [(None, prose[0]), (None, prose[1]), (None, prose[1]), (7, prose[2]), (7, prose[3]), (7, prose[3]), (8, prose[4]), (9, prose[4]), (None, prose[4])]
     got = corpus_pipeline.without_near_duplicates(spark, table(spark, rows), "")
     assert result(got) == sorted([(None, prose[0]), (None, prose[1]), (7, prose[2]), (7, prose[3]), (8, prose[4])], key=str)
+
+
+def test_columns_of_any_name_stay(spark, prose):
+    docs = table(spark, enumerate([*prose, "12 34"])).selectExpr("*", "doc_id * 2 AS score", "'mine' AS given_id", "'x' AS row", "7 AS n_removed_lines", "'y' AS lang_pred")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns, name
+        rows = left.collect()
+        assert len(rows) >= len(prose) and {(r.score - 2 * r.doc_id, r.given_id, r.row, r.n_removed_lines, r.lang_pred) for r in rows} == {(0, "mine", "x", 7, "y")}, name
