@@ -30,7 +30,7 @@ def test_no_python_udf_or_cartesian_product(spark, sf001, query):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(cohort.churned_features(spark, sf001))
-    assert "loaded_at" not in plan.split("ReadSchema")[1] if "ReadSchema" in plan else True
+    assert "ReadSchema" in plan and "loaded_at" not in plan.split("ReadSchema")[1]
     formatted = cohort.churned_features(spark, sf001)._jdf.queryExecution().toString()
     assert "pos_access" not in formatted.split("== Physical Plan ==")[1]
 
