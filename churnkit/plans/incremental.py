@@ -18,6 +18,9 @@ from churnkit.streaming import incremental, logs, streams
 # Bumped whenever the layout of stored state changes.
 STATE_LAYOUT = "v3"
 
+# Files a micro-batch takes together, so that the number of micro-batches follows the size of a feed and not its number of files.
+BATCH_BYTES = 256 << 20
+
 
 def state_dir(spark: SparkSession, query: str, data_dir: str) -> str:
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -32,7 +35,7 @@ def stream_path(data_dir: str, name: str) -> str:
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = read_table(spark, data_dir, name).schema
-    return streams.read_stream(spark, stream_path(data_dir, name), schema, max_files=1)
+    return streams.read_stream(spark, stream_path(data_dir, name), schema, max_bytes=BATCH_BYTES)
 
 
 def incremental_fct_activity(spark: SparkSession, data_dir: str) -> DataFrame:

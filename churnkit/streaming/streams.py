@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from churnkit.functions.dates import month_start, parse_date
 from churnkit.functions.usage import USAGE_COLUMNS, breadth, strict_int, total_events
@@ -21,18 +21,40 @@ from churnkit.operators.normalize import daily_usage
 from churnkit.streaming import logs
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over the parquet files at ``path`` (a folder, a file or a glob)."""
+def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """A file stream over the parquet files at ``path`` (a folder, a file or a glob).
+
+    A micro-batch takes up to ``max_files`` files, or files of up to
+    ``max_bytes`` together. Every micro-batch has a fixed cost, so a feed of
+    many small files is best cut by bytes.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(path)
 
 
+def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Start a query whose shuffles have one task per core.
+
+    Each task of a stateful step opens, commits and uploads a state store in
+    every micro-batch, whether it has rows or not. A query keeps the number
+    of its first start.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", stream.sparkSession.sparkContext.defaultParallelism)
+    try:
+        writer = writer.option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if once else writer).start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append", once: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint).outputMode(output_mode)
-    writer = writer.trigger(availableNow=True) if once else writer
-    return writer.start()
+    return _start(stream, stream.writeStream.foreachBatch(batch_fn).outputMode(output_mode), checkpoint, once)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -140,14 +162,7 @@ def start_active_accounts(stream: DataFrame, sink: str, checkpoint: str, latenes
     firsts = events.dropDuplicatesWithinWatermark(["account_id", "date"])
     per_day = firsts.groupBy(F.window("event_time", "1 day")).agg(F.count("*").alias("active_accounts"))
     result = per_day.select(F.col("window.start").cast("date").alias("date"), "active_accounts")
-    return (
-        result.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(result, result.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 # Churn features kept current ---------------------------------------------------------
