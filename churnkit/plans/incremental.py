@@ -16,7 +16,7 @@ from churnkit.sources.tables import ACCOUNTS, ACTIVITY, LEXICON, REQUESTS, STOP_
 from churnkit.streaming import incremental, logs, streams
 
 # Bumped whenever the layout of stored state changes.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 # Files a micro-batch takes together, so that the number of micro-batches follows the size of a feed and not its number of files.
 BATCH_BYTES = 256 << 20

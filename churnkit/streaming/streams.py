@@ -4,7 +4,7 @@ Every job checkpoints its offsets and state to a folder under the shared
 checkpoint directory and writes each micro-batch through ``foreachBatch`` into
 its own batch folder (overwritten if the batch is retried), so a stop and
 restart neither loses nor repeats a row. Results are read back as the newest
-row per key over the batch folders.
+row per key over the batch folders, day totals as their sum.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from churnkit.functions.dates import month_start, parse_date
-from churnkit.functions.usage import USAGE_COLUMNS, breadth, strict_int, total_events
+from churnkit.functions.usage import USAGE_COLUMNS, breadth, total_events
 from churnkit.operators import sentiment, text
 from churnkit.operators.features import request_features
 from churnkit.operators.normalize import daily_usage
@@ -53,8 +53,8 @@ def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, once: b
         conf.set("spark.sql.shuffle.partitions", before)
 
 
-def _run(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append", once: bool = True) -> StreamingQuery:
-    return _start(stream, stream.writeStream.foreachBatch(batch_fn).outputMode(output_mode), checkpoint, once)
+def _run(stream: DataFrame, batch_fn, checkpoint: str, once: bool = True) -> StreamingQuery:
+    return _start(stream, stream.writeStream.foreachBatch(batch_fn).outputMode("append"), checkpoint, once)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -67,26 +67,21 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def start_daily_usage(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Running day totals per (account, date) in streaming state; changed days go to ``out``.
+    """Upsert the day totals of every micro-batch into ``out``, keyed by account and date.
 
-    No watermark is set, so a row arriving weeks late still updates its day.
+    Totals of a day that is stored already are added to it when ``out`` is
+    read, so no running totals are held in memory and a row arriving weeks
+    late still updates its day.
     """
-    typed = stream.select(
-        F.col("account_id").cast("string").alias("account_id"),
-        parse_date("date").alias("date"),
-        *[strict_int(c).cast("long").alias(c) for c in USAGE_COLUMNS],
-    ).where(F.col("account_id").isNotNull() & F.col("date").isNotNull())
-    totals = typed.groupBy("account_id", "date").agg(*[F.sum(c).alias(c) for c in USAGE_COLUMNS])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        logs.write_batch(batch, out, batch_id)
+        logs.write_batch(daily_usage(batch).select("account_id", "date", *USAGE_COLUMNS), out, batch_id)
 
-    return _run(totals, land, checkpoint, output_mode="update", once=once)
+    return _run(stream, land, checkpoint, once=once)
 
 
 def daily_usage_view(spark: SparkSession, out: str) -> DataFrame:
-    rows = logs.read_batches(spark, out)
-    current = logs.latest_per_key(rows, ["account_id", "date"])
+    current = logs.read_batches(spark, out).groupBy("account_id", "date").agg(*[F.sum(c).alias(c) for c in USAGE_COLUMNS])
     return current.select(
         "account_id", "date", *USAGE_COLUMNS, total_events().alias("events_all"), breadth().alias("categories_used")
     )

@@ -42,3 +42,16 @@ def test_active_accounts_take_small_files_together(spark, feeds):
     checkpoint = f"{incremental.state_dir(spark, 'stream_active_accounts_watermarked', feeds)}/checkpoint"
     stores = spark.read.format("state-metadata").load(checkpoint).select("numPartitions").distinct().collect()
     assert [r[0] for r in stores] == [spark.sparkContext.defaultParallelism]
+
+
+def test_daily_usage_adds_totals_without_state_stores(spark, feeds):
+    activity = spark.read.parquet(f"{feeds}/product_activity.parquet")
+    assert _rows(incremental.stream_daily_usage(spark, feeds)) == _rows(daily_usage(activity))
+    late = spark.createDataFrame([activity_row("a0", "2023-02-01", 7)], ACTIVITY_DDL)
+    late.write.mode("append").parquet(f"{feeds}/product_activity.parquet")
+    activity = spark.read.parquet(f"{feeds}/product_activity.parquet")
+    assert _rows(incremental.stream_daily_usage(spark, feeds)) == _rows(daily_usage(activity))
+    assert _micro_batches(spark, feeds, "stream_daily_usage") == {0, 1}
+    checkpoint = f"{incremental.state_dir(spark, 'stream_daily_usage', feeds)}/checkpoint"
+    state = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/state")
+    assert not state.getFileSystem(spark._jsc.hadoopConfiguration()).exists(state)
