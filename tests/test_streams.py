@@ -55,3 +55,9 @@ def test_daily_usage_adds_totals_without_state_stores(spark, feeds):
     checkpoint = f"{incremental.state_dir(spark, 'stream_daily_usage', feeds)}/checkpoint"
     state = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/state")
     assert not state.getFileSystem(spark._jsc.hadoopConfiguration()).exists(state)
+
+
+def test_request_counts_take_small_files_together(spark, feeds):
+    counts = {str(r.month): (r.requests, r.accounts) for r in incremental.stream_request_counts(spark, feeds).collect()}
+    assert counts == {"2023-03-01": (1, 1), "2023-04-01": (FILES, FILES)}
+    assert _micro_batches(spark, feeds, "stream_request_counts") == {0}
