@@ -3,20 +3,26 @@
 Notes hold commas, quotes, line breaks, tabs and outer spaces. Writing with
 the quote character as its own escape and with outer white space kept, then
 reading with multi-line records, gives back every value except empty text,
-which comes back NULL. Multi-line records cannot be split, so the multi-line
-read is meant for request-sized tables, not for usage feeds.
+which comes back NULL. Files with multi-line records cannot be split, so one
+task reads each of them whole. Exports are therefore written in files of a
+bounded number of rows, and a read looks first whether any record spans lines:
+if none does, as in usage feeds, many tasks share a file of any size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps are written with microseconds and an offset so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# At most so many rows go to one file of an export.
+_ROWS_PER_FILE = 500_000
+
 _WRITE_OPTIONS = {
+    "maxRecordsPerFile": str(_ROWS_PER_FILE),
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -30,7 +36,6 @@ _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -38,11 +43,27 @@ _READ_OPTIONS = {
 }
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a record of the export may go on over several lines.
+
+    It then has a line with an odd number of quotes. Blank lines count too,
+    since they are only kept as values when files are read whole.
+    """
+    line = F.col("value")
+    odd = F.length(F.regexp_replace(line, '[^"]+', "")) % 2 == 1
+    lines = spark.read.text(path).agg(F.bool_or(odd | line.rlike(r"^[\x00-\x20]*$")))
+    return bool(lines.first()[0])
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    return spark.read.options(**_READ_OPTIONS).option("multiLine", _spans_lines(spark, path))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as comma-separated text with a header, replacing any earlier export.
 
-    The export is a folder of part files, one per partition, so writers run in
-    parallel; a rerun overwrites the folder.
+    The export is a folder of part files, one or more per partition, so writers
+    run in parallel; a rerun overwrites the folder.
     """
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
@@ -53,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens:
     ``null_tokens`` lists further texts that stand for a missing value, such as
     ``NA``; cells that hold one of them are NULL, whatever the column's type.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = _reader(spark, path)
     if not null_tokens:
         return reader.schema(schema).csv(path)
     text = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema])).csv(path)
@@ -82,7 +103,7 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, null_token
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     strings = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    text = spark.read.options(**_READ_OPTIONS).options(nullValue=_NO_TEXT, emptyValue="").schema(strings).csv(path)
+    text = _reader(spark, path).options(nullValue=_NO_TEXT, emptyValue="").schema(strings).csv(path)
 
     def typed(field: T.StructField) -> Column:
         cell = F.col(f"`{field.name}`")
@@ -96,4 +117,4 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType, null_token
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a comma-separated file with a header, inferring column types (one extra pass)."""
-    return spark.read.options(**_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    return _reader(spark, path).option("inferSchema", "true").csv(path)

@@ -54,6 +54,22 @@ def test_cells_keep_their_text_unless_it_is_a_null_token(spark, scratch):
     assert read(["NA"]) == [first, (2, None), (3, " NA"), (4, ""), (5, None), (6, "na"), (None, "nan")]
 
 
+def test_a_large_export_is_shared_by_many_tasks(spark, scratch):
+    rows = [(i, f'row {i}, "quoted"') for i in range(2000)]
+    lines = [f'{i},"row {i}, ""quoted"""' for i, _ in rows]
+    flat = _file(scratch, "flat", "\n".join(["id,note", *lines, ""]))
+    broken = _file(scratch, "broken", "\n".join(["id,note", *lines, '2000,"two', 'lines"', ""]))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        shared, whole = (read_export(spark, export.path, NOTES) for export in (flat, broken))
+        assert shared.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, shared.collect())) == rows
+        assert sorted(map(tuple, whole.collect())) == [*rows, (2000, "two\nlines")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_load_is_stored_whole_or_not_at_all(spark, scratch):
     store = f"{scratch}/store"
     good = {"churn": _file(scratch, "a", "id,note\n1,x\n2,\n"), "activity": _file(scratch, "b", "id,note\n7,y\n")}
