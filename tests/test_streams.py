@@ -61,3 +61,9 @@ def test_request_counts_take_small_files_together(spark, feeds):
     counts = {str(r.month): (r.requests, r.accounts) for r in incremental.stream_request_counts(spark, feeds).collect()}
     assert counts == {"2023-03-01": (1, 1), "2023-04-01": (FILES, FILES)}
     assert _micro_batches(spark, feeds, "stream_request_counts") == {0}
+
+
+def test_notes_are_scored_together(spark, feeds):
+    scored = incremental.stream_note_sentiment(spark, feeds).collect()
+    assert {r.request_id: r.sentiment for r in scored} == {i: -0.25 for i in range(FILES)} | {100: 0.0}
+    assert _micro_batches(spark, feeds, "stream_note_sentiment") == {0}
