@@ -67,3 +67,11 @@ def test_notes_are_scored_together(spark, feeds):
     scored = incremental.stream_note_sentiment(spark, feeds).collect()
     assert {r.request_id: r.sentiment for r in scored} == {i: -0.25 for i in range(FILES)} | {100: 0.0}
     assert _micro_batches(spark, feeds, "stream_note_sentiment") == {0}
+
+
+def test_risk_features_take_small_files_together(spark, feeds):
+    got = incremental.stream_risk_refresh(spark, feeds).drop("request_id")
+    requests = spark.read.parquet(f"{feeds}/cancel_requests.parquet").dropDuplicates(["request_id"])
+    assert _rows(got) == _rows(churned_features(requests, daily_usage(spark.read.parquet(f"{feeds}/product_activity.parquet"))))
+    for folder in ("requests", "activity"):
+        assert _micro_batches(spark, feeds, "stream_risk_refresh", folder) == {0}
