@@ -8,7 +8,7 @@ trained on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import combinations
@@ -108,10 +108,39 @@ class LanguageModel:
         return best, float(1 / (1 + np.exp(-4 * least)))
 
 
+def _members(languages: Iterable[str]) -> dict[str, list[str]]:
+    """The languages of each family, all in order."""
+    members: dict[str, list[str]] = {}
+    for language in sorted(set(languages)):
+        members.setdefault(family(language), []).append(language)
+    return members
+
+
+def _pairs(members: dict[str, list[str]]) -> list[tuple[str, str]]:
+    return [pair for group in members.values() for pair in combinations(group, 2)]
+
+
+def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the languages of the sample and the machines of all families, then of all pairs."""
+    sample = pa.Table.from_batches(batches, pa.schema({"lang": pa.string(), "x": pa.binary()}))
+    languages = np.array(sample["lang"].to_pylist(), dtype=object)
+    x = np.empty((sample.num_rows, FEATURES), dtype=np.float32)
+    for i, row in enumerate(sample["x"]):
+        x[i] = np.frombuffer(row.as_buffer(), dtype=np.float16)
+    del sample
+    members = _members(languages)
+    owner = np.array([family(name) for name in languages], dtype=object)
+    machines = [train_machine(x, owner == name) for name in sorted(members)]
+    machines += [train_machine(x, languages == a, (languages == a) | (languages == b)) for a, b in _pairs(members)]
+    found = [pa.array([sorted(set(languages))], pa.list_(pa.string())), pa.array([[m.tobytes() for m in machines]], pa.list_(pa.binary()))]
+    yield pa.RecordBatch.from_arrays(found, names=["languages", "machines"])
+
+
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from up to ``per_language`` rows of each ``lang``, and about ``rows`` in all, picked by a hash of ``doc_id``.
 
-    Rows without text or label don't count.
+    Rows without text or label don't count. An executor learns from the
+    sample; only the machines come back.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     count = usable.agg(F.count_distinct("lang")).first()[0]
@@ -125,23 +154,13 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rows: in
             found = [(lang, x.astype(np.float16).tobytes()) for lang, text in zip(*(c.to_pylist() for c in batch.columns)) if (x := features(text)) is not None]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.binary()))], names=["lang", "x"])
 
-    sample = chosen.mapInArrow(describe, "lang string, x binary").orderBy("lang", "x").toArrow()
-    languages = np.array(sample["lang"].to_pylist(), dtype=object)
-    x = np.empty((sample.num_rows, FEATURES), dtype=np.float32)
-    for i, row in enumerate(sample["x"]):
-        x[i] = np.frombuffer(row.as_buffer(), dtype=np.float16)
-    del sample
-    members: dict[str, list[str]] = {}
-    for language in sorted(set(languages)):
-        members.setdefault(family(language), []).append(language)
-    families = sorted(members)
-    owner = np.array([family(name) for name in languages], dtype=object)
-    by_family = np.array([train_machine(x, owner == name) for name in families]).reshape(len(families), FEATURES + 1)
-    by_pair = {}
-    for group in members.values():
-        for a, b in combinations(group, 2):
-            by_pair[a, b] = train_machine(x, languages == a, (languages == a) | (languages == b))
-    return LanguageModel(families, members, by_family, by_pair)
+    sample = chosen.mapInArrow(describe, "lang string, x binary").repartition(1).sortWithinPartitions("lang", "x")
+    learned = sample.mapInArrow(_learn, "languages array<string>, machines array<binary>").first()
+    languages, machines = learned or ([], [])
+    members = _members(languages)
+    families, weights = sorted(members), [np.frombuffer(m) for m in machines]
+    by_family = np.array(weights[: len(families)]).reshape(len(families), FEATURES + 1)
+    return LanguageModel(families, members, by_family, dict(zip(_pairs(members), weights[len(families) :])))
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

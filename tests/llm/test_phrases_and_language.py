@@ -1,10 +1,11 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from churnkit.llm.language import UNKNOWN, identify, identify_held_out, train
+from churnkit.llm.language import FEATURES, UNKNOWN, identify, identify_held_out, train
 from churnkit.llm.phrases import PhraseParser, fingerprint_documents, likeness
 
 
@@ -84,3 +85,16 @@ def test_language_of_held_out_and_odd_rows(spark):
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == [UNKNOWN, UNKNOWN, UNKNOWN, "en"] and 0.5 < found[4].score <= 1
     assert {r.lang_pred for r in identify_held_out(odd.withColumn("lang", F.lit(None).cast("string"))).collect()} == {UNKNOWN}
     assert identify_held_out(odd.limit(0)).collect() == []
+
+
+def test_learning_keeps_the_sample_off_the_driver(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(WORDS[lang].split(), k=20)), lang) for i, lang in enumerate(["en", "de"] * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        train(docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < len(rows) * FEATURES  # a quarter of the sample's features
