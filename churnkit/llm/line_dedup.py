@@ -5,8 +5,9 @@ similarity of at least ``threshold``. The exact set-similarity join orders each
 line's words by rarity over the corpus. Lines that match must share one of
 their first few, rarest words (prefix filter), be about as long (length
 filter), and have enough words left from their first shared one on (positional
-filter). Each line also carries a long in which every word flips one bit: lines
-cannot differ in fewer words than in bits. Only pairs that pass are verified.
+filter). Each line also carries 64 bits of which every word flips one: lines
+cannot differ in fewer words than in bits. Long lines carry 128, since in 64 they
+would look alike whatever their words. Only pairs that pass are verified.
 
 Equal lines count once, however many documents hold them. Lines that share a
 rare word are few and are all compared. Of the lines that share a frequent word,
@@ -17,6 +18,8 @@ the lines left over meet all others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +40,9 @@ WORD_BITS = 58
 FREQUENT = 5
 #: Stands for a missing ``doc_id``.
 NO_ID = -(1 << 63)
-ENTRY = ("doc", "n", "size", "i", "flipped")
+#: Lines of more words than this are long.
+LONG = 64
+ENTRY = ("doc", "n", "size", "i", "flipped", "flipped_odd")
 
 
 def _doc() -> Column:
@@ -54,10 +59,18 @@ def _shift(name: str, value: Column, by: Column) -> Column:
     return F.call_function(name, value, by.cast("int"))
 
 
+def _place(id: Column, bits: int) -> tuple[Column, Column]:
+    """Which long of a table with values of 1, 2, 4 or more ``bits`` holds the slot of ``id``, and from which bit on."""
+    longs = SLOTS * bits // 64
+    to_first_bit = longs.bit_length() - bits.bit_length()
+    return id.bitwiseAND(longs - 1), F.shiftrightunsigned(id, to_first_bit).bitwiseAND(64 - bits)
+
+
 def _table(slots: DataFrame, value: Column, bits: int) -> Column:
     """A scalar array of longs that holds ``value``, ``bits`` wide, for each slot ``id``, and 0 for all others."""
     each = 64 // bits
-    filled = slots.groupBy(F.floor(F.col("id") / each).alias("at")).agg(F.bit_or(_shift("shiftleft", value.cast("long"), F.col("id") % each * bits)).alias("bits"))
+    at, first_bit = _place(F.col("id"), bits)
+    filled = slots.groupBy(at.alias("at")).agg(F.bit_or(_shift("shiftleft", value.cast("long"), first_bit)).alias("bits"))
     every = slots.sparkSession.range(SLOTS // each).join(filled, F.col("id") == F.col("at"), "left")
     return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))).getField("bits")).scalar()
 
@@ -67,9 +80,8 @@ def _slot(id: Column) -> Column:
 
 
 def _look_up(table: Column, id: Column, bits: int) -> Column:
-    slot, each = _slot(id), 64 // bits
-    long = F.get(table, F.shiftright(slot, each.bit_length() - 1).cast("int"))
-    return _shift("shiftright", long, slot.bitwiseAND(each - 1) * bits).bitwiseAND((1 << bits) - 1)
+    at, first_bit = _place(id, bits)
+    return _shift("shiftright", F.get(table, at.cast("int")), first_bit).bitwiseAND((1 << bits) - 1)
 
 
 def _holding(rows: DataFrame, id: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,9 +117,21 @@ def _tokens(line: Column, levels: Column) -> Column:
     return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(_look_up(levels, h, 4), WORD_BITS).bitwiseOR(h)))
 
 
-def _flipped(tokens: Column) -> Column:
-    """A long in which each word flips one bit."""
-    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(_shift("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63))))
+def _flipped(tokens: Column, flip: Callable[[Column], Column] = lambda t: F.lit(1).cast("long")) -> Column:
+    """A long in which each word flips one bit, if ``flip`` is 1 for it and not 0."""
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(_shift("shiftleft", flip(t), t.bitwiseAND(63))))
+
+
+def _odd(token: Column) -> Column:
+    """1 for half of all words, 0 for the others."""
+    return F.shiftright(token, 6).bitwiseAND(1)
+
+
+def _least_difference(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """In how many words two lines differ at least; for long lines, odd words and the others are looked at apart."""
+    every, odd = (a[c].bitwiseXOR(b[c]) for c in ("flipped", "flipped_odd"))
+    apart = F.bit_count(odd) + F.bit_count(every.bitwiseXOR(odd))
+    return F.when((a["size"] > LONG) & (b["size"] > LONG), apart).otherwise(F.bit_count(every))
 
 
 def _entries(lines: DataFrame, levels: Column, threshold: float) -> DataFrame:
@@ -115,7 +139,8 @@ def _entries(lines: DataFrame, levels: Column, threshold: float) -> DataFrame:
     size = F.size("t")
     prefix = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
     tokens = lines.withColumn("levels", levels).select("doc", "n", _tokens(F.col("line"), F.col("levels")).alias("t"))
-    once = tokens.select("doc", "n", "t", size.alias("size"), _flipped(F.col("t")).alias("flipped"))
+    odd = F.when(size > LONG, _flipped(F.col("t"), _odd)).otherwise(F.lit(0))
+    once = tokens.select("doc", "n", "t", size.alias("size"), _flipped(F.col("t")).alias("flipped"), odd.alias("flipped_odd"))
     found = once.select("*", F.posexplode(F.slice("t", F.lit(1), prefix)).alias("i", "word"))
     return found.where(F.col("word") >= 1 << WORD_BITS).select("word", *ENTRY)  # a word that occurs once leads to no other line
 
@@ -132,7 +157,7 @@ def _pairs(earlier: DataFrame, later: DataFrame, threshold: float, any_word: boo
     may_match = (
         ((a["doc"] < b["doc"]) | ((a["doc"] == b["doc"]) & (a["n"] < b["n"])))
         & (shared_before + F.least(a["size"] - a["i"], b["size"] - b["i"]) >= least)
-        & (F.bit_count(a["flipped"].bitwiseXOR(b["flipped"])) <= a["size"] + b["size"] - 2 * least)
+        & (_least_difference(a, b) <= a["size"] + b["size"] - 2 * least)
     )
     joined = earlier.alias("a").join(later.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match)
     return joined.select(a["doc"].alias("doc_a"), a["n"].alias("n_a"), b["doc"].alias("doc"), b["n"].alias("n")).distinct()
@@ -158,9 +183,10 @@ def _near_matches(documents: DataFrame, lines: DataFrame, copies: DataFrame, thr
     firsts = repeated.groupBy("id").agg(F.min(F.struct("doc", "n", "line")).alias("first")).select("first.*")
     entries = _entries(single.select("doc", "n", "line").unionByName(firsts), _word_levels(documents), threshold)
     folder = new_folder(lines.sparkSession, "line-words")
-    entries.withColumn("frequent", F.col("word") >= FREQUENT << WORD_BITS).write.partitionBy("frequent").option("compression", "zstd").parquet(folder)
-    entries = lines.sparkSession.read.schema(entries.schema.add("frequent", "boolean")).parquet(folder)
-    rare, frequent = (entries.where(F.col("frequent") == x).drop("frequent") for x in (False, True))
+    entries.write.option("compression", "zstd").parquet(folder)
+    entries = lines.sparkSession.read.schema(entries.schema).parquet(folder)
+    is_frequent = F.col("word") >= FREQUENT << WORD_BITS
+    rare, frequent = entries.where(~is_frequent), entries.where(is_frequent)
     earliest = frequent.groupBy("word").agg(F.min(F.struct(*ENTRY)).alias("first")).select("word", "first.*")
     settled = _verified(_pairs(rare, rare, threshold).unionByName(_pairs(earliest, frequent, threshold, any_word=True)), lines, threshold).checkpoint()
     # Lines left over meet every earlier line that begins with the word.

@@ -1,5 +1,6 @@
 import random
 
+from churnkit.llm import line_dedup
 from churnkit.llm.line_dedup import remove_repeated_lines
 
 
@@ -55,5 +56,25 @@ def test_many_variants_of_one_line(spark):
     check(spark, rows)
 
 
+def test_variants_of_lines_of_all_lengths(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(120):
+        words = [f"w{rng.randrange(3000)}" for _ in range(rng.choice([50, 64, 65, 70, 80, 150, 300]))]
+        rows.append((2 * i, " ".join(words)))
+        for _ in range(rng.randint(0, len(words) // 6)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(3000)}"
+        rows.append((2 * i + 1, " ".join(words[rng.randint(0, len(words) // 10) :])))
+    check(spark, rows)
+
+
+def test_long_lines_with_little_in_common_are_not_candidates(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(150))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    entries = line_dedup._entries(line_dedup._lines(docs), line_dedup._word_levels(docs), 0.8).checkpoint()
+    assert line_dedup._pairs(entries, entries, 0.8).count() == 0
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
