@@ -167,7 +167,8 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     """``documents`` with ``lang_pred`` and ``score``, from the whole text alone.
 
     A text that is null or has no letter, and any text if nothing was learned,
-    is ``und`` with score 0. Columns of these names are replaced.
+    is ``und`` with score 0. Columns of these names are replaced. Every text is
+    looked at once, also if rows are then filtered by their language.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
@@ -178,7 +179,8 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
         )
 
     kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    found = documents.withColumn("_found", predict(F.col(text)))
+    # Spark would copy a deterministic function into a later filter, and so predict twice, in twice as many workers.
+    found = documents.withColumn("_found", predict.asNondeterministic()(F.col(text)))
     return found.select(*kept, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
 
 

@@ -98,3 +98,17 @@ def test_learning_keeps_the_sample_off_the_driver(spark):
     finally:
         tracemalloc.stop()
     assert most < len(rows) * FEATURES  # a quarter of the sample's features
+
+
+def test_each_text_is_predicted_once_under_a_filter(spark):
+    looked_at = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        def predict(self, text):
+            looked_at.add(1)
+            return (UNKNOWN if text is None else "en"), 1.0
+
+    docs = spark.createDataFrame([(i, None if i % 5 == 0 else "the of") for i in range(50)], "doc_id long, text string")
+    found = identify(docs, Counting()).where(F.col("lang_pred") != UNKNOWN).collect()
+    assert len(found) == 40 and {r.lang_pred for r in found} == {"en"}
+    assert looked_at.value == 50
