activity_quality_profile: number sorted rows instead of grouping whole rows

Symptom: activity_quality_profile spilled to disk before its shuffles and read the activity feed twice.
Evidence: Hardly any row repeats another, so grouping before the shuffle filled memory with whole rows and made them no fewer. On 31 million rows (1.3 GB, 3 GB heap, 6 cores) it spilled 1,908 MB.
Fix: Rows are dealt out by account and day once and numbered in sorted order; a day's second row and a row equal to the one before it give the same counts exactly.
Effect: at 1 GB of input CPU 907 -> 644 s, shuffle 5.02 -> 4.68 GB, spill 2.33 -> 0.00 GB, read 2.01 -> 1.20 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 813 -> 319 MB; at 6 GB of input CPU 4532 -> 2798 s, shuffle 40.78 -> 30.00 GB, spill 13.20 -> 0.00 GB, read 12.08 -> 7.22 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 885 -> 671 MB; with hot keys, at 1 GB of input CPU 907 -> 649 s, shuffle 5.08 -> 4.72 GB, spill 2.35 -> 0.00 GB, read 2.02 -> 1.21 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 813 -> 319 MB.

@@ -19,37 +19,40 @@ from churnkit.functions.usage import PRODUCTS, USAGE_COLUMNS, lenient_long
 def activity_quality_profile(activity: DataFrame, accounts: DataFrame) -> DataFrame:
     """One-row data-quality profile of the activity feed.
 
-    All but the exact repeats come from one row per account and day, so no task
-    sees more of an account than its days, however many rows it has.
+    Hardly any row repeats another, so grouping rows before the shuffle would
+    fill memory without making them fewer. They are dealt out by account and
+    day instead and numbered in sorted order: a day's second row marks a day
+    with several rows, and a row that ranks below its number repeats the one
+    before it. No task needs more of an account than some of its days.
     """
-    rows = activity.select(
-        "account_id",
-        parse_date("date").alias("_dt"),
-        reduce(lambda a, c: a + F.col(c).isNull().cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")).alias("_nulls"),
-        reduce(
-            lambda a, c: a + F.coalesce(F.col(c) < 0, F.lit(False)).cast("long"), USAGE_COLUMNS, F.lit(0).cast("long")
-        ).alias("_neg"),
+    columns = [F.col(f"`{c}`") for c in activity.columns if c != "account_id"]
+    in_day = Window.partitionBy("account_id", "_dt").orderBy(*columns)
+    rows = activity.withColumn("_dt", parse_date("date")).withColumns({"_number": F.row_number().over(in_day), "_rank": F.rank().over(in_day)})
+    named, dated = F.col("account_id").isNotNull(), F.col("_dt").isNotNull()
+    per_account = rows.groupBy("account_id").agg(
+        F.count("*").alias("_n"),
+        F.count_if(F.col("_rank") < F.col("_number")).alias("_repeats"),
+        F.count_if(~dated).alias("_undated"),
+        F.count_if(named & dated & (F.col("_number") == 2)).alias("_multi"),
+        F.sum(reduce(lambda a, c: a + F.col(c).isNull().cast("long"), USAGE_COLUMNS, F.lit(0).cast("long"))).alias("_nulls"),
+        F.sum(reduce(lambda a, c: a + F.coalesce(F.col(c) < 0, F.lit(False)).cast("long"), USAGE_COLUMNS, F.lit(0).cast("long"))).alias("_neg"),
     )
-    days = rows.groupBy("account_id", "_dt").agg(F.count("*").alias("_n"), F.sum("_nulls").alias("_nulls"), F.sum("_neg").alias("_neg"))
     known = accounts.select(F.col("account_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    flagged = days.join(known, F.col("account_id") == F.col("_known"), "left")
-    named, dated = F.col("account_id").isNotNull(), F.col("_dt").isNotNull()
+    flagged = per_account.join(known, F.col("account_id") == F.col("_known"), "left")
 
     def total(column: str, where: Column | None = None) -> Column:
         return F.coalesce(F.sum(column if where is None else F.when(where, F.col(column))), F.lit(0))
 
-    distinct_rows = activity.distinct().agg(F.count("*")).scalar()
-    totals = flagged.agg(
+    return flagged.agg(
         total("_n").alias("rows"),
+        total("_repeats").alias("exact_repeat_rows"),
         total("_n", ~named).alias("null_account_rows"),
-        total("_n", ~dated).alias("bad_date_rows"),
+        total("_undated").alias("bad_date_rows"),
         total("_n", named & F.col("_known").isNull()).alias("unknown_account_rows"),
-        F.count_if(named & dated & (F.col("_n") > 1)).alias("multi_row_account_days"),
+        total("_multi").alias("multi_row_account_days"),
         total("_nulls").alias("null_usage_cells"),
         total("_neg").alias("negative_usage_cells"),
     )
-    repeats = (F.col("rows") - distinct_rows).alias("exact_repeat_rows")
-    return totals.select("rows", repeats, *totals.columns[1:])
 
 
 def late_activity_arrivals(activity: DataFrame, late_days: int = 3) -> DataFrame:
