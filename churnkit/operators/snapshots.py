churn_training_panel_job: deal out days by account before copying them to snapshots

Symptom: churn_training_panel_job shuffled far more than it read.
Evidence: Each account day was copied to up to three snapshots before a shuffle by account and snapshot, and the sums were then shuffled again by account. On 31 million activity rows (1.3 GB) that came to 3,531 MB.
Fix: Days, one row an account and date, are shuffled once by account; snapshots, their filling in and the join with requests then need no further shuffle of usage.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 1036 s, shuffle 6.31 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5979 -> 4371 s, shuffle 39.59 -> 23.99 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.78 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1335 -> 1016 s, shuffle 6.25 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -2,9 +2,10 @@
 
 Every account day counts towards the few snapshots whose lookbacks it lies in,
 and towards the next snapshot after it, which remembers it as the latest
-activity. Those sums combine before the shuffle, so the usage feed is read
-once, however many snapshots there are. Snapshots without recent activity are
-filled in from the one before.
+activity. Days are dealt out by account before they are copied to snapshots, so
+each is moved once, however many snapshots there are. An account has one row a
+day at most, so even the busiest is small by then. Snapshots without recent
+activity are filled in from the one before.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def snapshot_features(daily: DataFrame, snapshots: list[dt.date], windows: tuple
     snapshot, day = F.col("snapshot"), F.col("date")
     later = F.filter(dates, lambda s: s > day)
     reached = F.filter(later, lambda s: (s == F.get(later, F.lit(0))) | (s <= F.date_add(day, max(windows))))
-    rows = daily.select("account_id", "date", "events_all", "categories_used", F.explode(reached).alias("snapshot"))
+    days = daily.select("account_id", "date", "events_all", "categories_used").repartition("account_id")
+    rows = days.select("*", F.explode(reached).alias("snapshot"))
     features = [F.max("date").alias("_last")]
     names = []
     for n in windows:

@@ -111,6 +111,7 @@ def test_panel_equals_one_snapshot_at_a_time_and_reads_usage_once(spark, scratch
     dates = snapshots.month_starts(dt.date(2022, 12, 1), dt.date(2023, 11, 1))
     panel = snapshots.snapshot_features(daily, dates)
     assert panel._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert panel._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2  # usage into days, days to accounts
     wanted = set()
     for date in dates:
         for r in fixed_anchor_features(daily, F.lit(date)).where("last_active_dt IS NOT NULL").collect():
