churn_training_panel_job: find a day's next snapshot by its place in the list

Symptom: Choosing the snapshots that an account day counts towards took over half of the job's CPU time.
Evidence: To recognise the next snapshot, the list of later ones was built anew for every snapshot in it; that stage took 511 of 952 CPU seconds on 31 million activity rows.
Fix: The next snapshot is the first of the later ones, so its place in the list tells it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1344 -> 1036 s, shuffle 6.31 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5979 -> 4371 s, shuffle 39.59 -> 23.99 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.78 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1335 -> 1016 s, shuffle 6.25 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -35,7 +35,7 @@ def snapshot_features(daily: DataFrame, snapshots: list[dt.date], windows: tuple
     dates = F.array(*[F.lit(s) for s in sorted(set(snapshots))])
     snapshot, day = F.col("snapshot"), F.col("date")
     later = F.filter(dates, lambda s: s > day)
-    reached = F.filter(later, lambda s: (s == F.get(later, F.lit(0))) | (s <= F.date_add(day, max(windows))))
+    reached = F.filter(later, lambda s, i: (i == 0) | (s <= F.date_add(day, max(windows))))
     days = daily.select("account_id", "date", "events_all", "categories_used").repartition("account_id")
     rows = days.select("*", F.explode(reached).alias("snapshot"))
     features = [F.max("date").alias("_last")]
