@@ -50,7 +50,7 @@ def _spans_lines(spark: SparkSession, path: str) -> bool:
     since they are only kept as values when files are read whole.
     """
     line = F.col("value")
-    odd = F.length(F.regexp_replace(line, '[^"]+', "")) % 2 == 1
+    odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
     lines = spark.read.text(path).agg(F.bool_or(odd | line.rlike(r"^[\x00-\x20]*$")))
     return bool(lines.first()[0])
 

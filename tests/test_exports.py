@@ -5,7 +5,7 @@ from pyspark.sql import types as T
 
 from churnkit.operators.exports import daily_usage_of_exports, read_exports
 from churnkit.plans.io import bind_sources
-from churnkit.sources.files import read_export
+from churnkit.sources.files import _spans_lines, read_export
 from churnkit.sources.loads import Export, current_tables, load_exports, missing_values
 
 
@@ -70,6 +70,16 @@ def test_a_large_export_is_shared_by_many_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize(
+    "line, spans",
+    [(b"1,x", False), (b'1,"x ""y"""', False), (b'1,"x', True), (b'x",2', True), (b"", True), (b" \t\x00", True), (b" 1, x", False), (b'1,"caf\xe9"', False), (b'1,"caf\xe9', True), ('1,"é"""'.encode(), False)],
+)
+def test_lines_that_may_belong_to_a_longer_record(spark, scratch, line, spans):
+    with open(f"{scratch}/lines.csv", "wb") as file:
+        file.write(b"id,note\n" + line + b"\n7,y\n")
+    assert _spans_lines(spark, f"{scratch}/lines.csv") is spans
+
+
 def test_a_load_is_stored_whole_or_not_at_all(spark, scratch):
     store = f"{scratch}/store"
     good = {"churn": _file(scratch, "a", "id,note\n1,x\n2,\n"), "activity": _file(scratch, "b", "id,note\n7,y\n")}
